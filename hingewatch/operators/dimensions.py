@@ -89,20 +89,29 @@ def fact_multiplicity(dim_dev: DataFrame, dim_hh: DataFrame) -> DataFrame:
             .select("device_id", F.coalesce("_listings", F.lit(1)).cast("bigint").alias("fact_rows")))
 
 
+def dim_device_with_time(raw_devices: DataFrame) -> DataFrame:
+    """``dim_device`` plus the winning record's full ``installed_at``, as stored
+    for later merges."""
+    cur = current_installations(raw_devices)
+    return _as_dimension(cur).join(cur.select("device_id", "installed_at"), "device_id")
+
+
 def merge_device_dimension(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert new installation records into a stored device dimension.
 
-    ``current`` is a dimension (``DIM_DEVICE_COLUMNS``); ``changes`` holds raw
-    installation records. Each device keeps the winner of its current row and
-    its change rows under the installation order, so merging a batch twice, or
-    merging in pieces, gives the same dimension as a rebuild from all records.
-    Devices the batch does not touch pass through without being re-ranked.
+    ``current`` is a dimension (``DIM_DEVICE_COLUMNS``, optionally with the
+    winner's ``installed_at``); ``changes`` holds raw installation records.
+    Each touched device keeps the winner of its current row and its change
+    rows under the installation order, so merging a batch twice, or in
+    pieces, gives the same dimension as a rebuild from all records. Devices
+    the batch does not touch pass through without being re-ranked. The
+    result keeps ``installed_at`` when ``current`` has it.
     """
+    keep_time = "installed_at" in current.columns
     staged = stg_devices(changes)
-    # A stored dimension may keep the winner's full install time next to its
-    # date; without it, midnight of the date stands in, which only matters for
-    # a change row installed later on the very same day.
-    stored_time = (F.col("installed_at") if "installed_at" in current.columns
+    # Without a stored install time, midnight of the stored date stands in;
+    # it only matters against a change row installed later on the same day.
+    stored_time = (F.col("installed_at") if keep_time
                    else F.col("installed_date").cast("timestamp_ntz"))
     stored = current.select(
         "device_id", "household_id", "device_type", "model", "firmware_version",
@@ -110,12 +119,13 @@ def merge_device_dimension(current: DataFrame, changes: DataFrame) -> DataFrame:
     touched = staged.select("device_id").distinct()
     candidates = (stored.join(touched, "device_id", "left_semi")
                   .unionByName(staged.withColumn("_from_change", F.lit(1))))
-    order = installation_order()
-    # Stored rows lost their time of day: on a same-date tie let the stored row
-    # keep its place unless a change row beats it on the full order.
-    winners = latest_per_key(candidates, ["device_id"], order + [F.col("_from_change").asc()])
-    untouched = current.join(touched, "device_id", "left_anti").select(*DIM_DEVICE_COLUMNS)
-    return untouched.unionByName(_as_dimension(winners.drop("_from_change")).select(*DIM_DEVICE_COLUMNS))
+    # On a full tie the stored row keeps its place.
+    winners = latest_per_key(candidates, ["device_id"],
+                             installation_order() + [F.col("_from_change").asc()])
+    cols = list(DIM_DEVICE_COLUMNS) + (["installed_at"] if keep_time else [])
+    merged = _as_dimension(winners).join(winners.select("device_id", "installed_at"), "device_id")
+    untouched = current.join(touched, "device_id", "left_anti")
+    return untouched.select(*cols).unionByName(merged.select(*cols))
 
 
 def device_history_scd2(raw_devices: DataFrame) -> DataFrame:

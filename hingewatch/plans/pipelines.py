@@ -1,0 +1,95 @@
+"""Named queries that run whole jobs: refreshes, exports, publishing, views."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hingewatch import schemas
+from hingewatch.operators.filters import Filters
+from hingewatch.plans import refresh
+from hingewatch.plans.models import models
+from hingewatch.plans.report import fleet_report as build_fleet_report, report_payload
+from hingewatch.session import configure, new_run_dir
+from hingewatch.sources.csv import csv_export as write_csv, csv_ingest
+from hingewatch.sources.messages import keyed_messages, publish, table_stream
+from hingewatch.sources.tables import load_raw, read_table
+from hingewatch.streaming import decode, ingest
+
+SUMMARY = "fct_device_daily_summary"
+
+
+def _warehouse(spark: SparkSession, job: str) -> refresh.Warehouse:
+    configure(spark)
+    return refresh.Warehouse(new_run_dir(spark, job))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly refresh twice over the same input; return the summary.
+
+    The checks' outcome is in the warehouse's quality report; the returned
+    table is the published device-day summary.
+    """
+    wh = _warehouse(spark, "full-refresh")
+    raw = load_raw(spark, root)
+    refresh.full_refresh(spark, raw, wh, fail_on_violations=False)
+    refresh.full_refresh(spark, raw, wh, fail_on_violations=False)
+    return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the batch tables, then the topics applied incrementally."""
+    wh = _warehouse(spark, "incremental-refresh")
+    refresh.full_refresh(spark, load_raw(spark, root), wh, fail_on_violations=False)
+    refresh.stream_refresh(spark, table_stream(spark, root), wh)
+    return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
+
+
+def stream_device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Device-day summary maintained from the two topics alone, per micro-batch."""
+    wh = _warehouse(spark, "stream-summary")
+    refresh.stream_refresh(spark, table_stream(spark, root), wh, with_batch=False)
+    path = wh.mart(SUMMARY)
+    try:
+        return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
+    except Exception:
+        empty = spark.createDataFrame([], "device_id bigint, date timestamp_ntz, total_events bigint, "
+                                          "opens bigint, closes bigint, failures bigint, "
+                                          "avg_battery_pct double, avg_signal_strength_dbm double, "
+                                          "online_ratio double")
+        empty.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export raw health as headered CSV and read it back by header name."""
+    folder = f"{new_run_dir(spark, 'csv-export')}/raw_device_health"
+    write_csv(read_table(spark, root, "raw_device_health"), folder)
+    return csv_ingest(spark, folder, schemas.RAW_DEVICE_HEALTH)
+
+
+def keyed_publish_events(spark: SparkSession, root: str) -> DataFrame:
+    """Publish raw events as keyed JSON messages; return what was published."""
+    folder = f"{new_run_dir(spark, 'publish')}/access-events"
+    publish(keyed_messages(read_table(spark, root, "raw_access_events")), schemas.EVENTS_TOPIC,
+            folder=folder)
+    return spark.read.parquet(folder).select(F.col("key").cast("string").alias("key"),
+                                             F.col("value").cast("string").alias("value"))
+
+
+def published_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the eight models as SQL views and count each through SQL."""
+    from hingewatch.sources.views import publish_views
+
+    names = publish_views(spark, models(spark, root).published())
+    parts = [spark.sql(f"SELECT '{n}' AS model, count(*) AS rows FROM {n}") for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fleet_report(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Every dashboard answer for one selection, one row per section."""
+    m = models(spark, root)
+    sections = build_fleet_report(m.daily_wide, m.events_wide, filters)
+    return report_payload(sections)

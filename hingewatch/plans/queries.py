@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hingewatch.operators import dashboard, diagnostics, quality
+from hingewatch.operators import dashboard, diagnostics, dimensions, insights, quality
 from hingewatch.operators.filters import Filters, apply_filters
 from hingewatch.plans.models import models
 from hingewatch.sources.tables import load_raw
@@ -167,3 +167,73 @@ def null_field_counts(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.null_field_counts({
         "raw_households": raw.households, "raw_devices": raw.devices,
         "raw_access_events": raw.events, "raw_device_health": raw.health})
+
+
+# Insights -------------------------------------------------------------------
+
+def model_firmware_failure_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.model_firmware_failure_matrix(models(spark, root).daily_wide)
+
+
+def household_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return insights.household_activity_summary(models(spark, root).fct_access_events)
+
+
+def region_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return insights.region_daily_kpis(models(spark, root).daily_wide)
+
+
+def hourly_usage_profile(spark: SparkSession, root: str) -> DataFrame:
+    return insights.hourly_usage_profile(models(spark, root).events_wide)
+
+
+def top_failing_devices(spark: SparkSession, root: str) -> DataFrame:
+    return insights.top_failing_devices(models(spark, root).device_daily_summary)
+
+
+def low_battery_devices(spark: SparkSession, root: str) -> DataFrame:
+    return insights.low_battery_devices(models(spark, root).daily_health)
+
+
+def silent_devices(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return insights.silent_devices(m.dim_device, m.raw.events)
+
+
+def door_open_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return insights.door_open_intervals(load_raw(spark, root).events)
+
+
+def anomalous_device_days(spark: SparkSession, root: str) -> DataFrame:
+    return insights.anomalous_device_days(models(spark, root).device_daily_summary)
+
+
+def battery_drain_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insights.battery_drain_trend(models(spark, root).daily_health)
+
+
+def weak_signal_failure_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.weak_signal_failure_correlation(models(spark, root).device_daily_summary)
+
+
+def approx_active_devices_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_active_devices_per_day(load_raw(spark, root).events)
+
+
+def approx_battery_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_battery_quantiles_by_model(models(spark, root).daily_wide)
+
+
+def approx_distinct_users_by_model(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return insights.approx_distinct_users_by_model(m.raw.events, m.dim_device)
+
+
+def device_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.device_history_scd2(load_raw(spark, root).devices)
+
+
+def failure_rate_by_firmware_asof(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_raw(spark, root)
+    return insights.failure_rate_by_firmware_asof(raw.events,
+                                                  dimensions.device_history_scd2(raw.devices))

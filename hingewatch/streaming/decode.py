@@ -78,7 +78,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    obj = F.when(utf8, F.from_json(text, _JSON_MAP))
+    # from_json reads the first object and ignores what follows it; a value
+    # must be exactly one object, so it has to end where the object ends.
+    one_object = text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    obj = F.when(utf8 & one_object, F.from_json(text, _JSON_MAP))
     topic = F.col("topic")
     base = messages.select("topic", "partition", "offset", "timestamp", "value",
                            utf8.alias("_utf8"), obj.alias("_obj"))
