@@ -275,3 +275,26 @@ def merge_device_dimension_table(spark: SparkSession, path: str, changes: DataFr
     out = out.checkpoint(eager=True)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("device_bucket").parquet(path))
+
+
+def load_raw_csv(spark: SparkSession, folders: dict[str, str], wh: Warehouse) -> DataFrame:
+    """Load headered CSV landing folders into the warehouse's typed raw tables.
+
+    ``folders`` maps each raw table name to its CSV folder. Columns bind by
+    header name and every table is replaced, so reruns never duplicate.
+    Returns the row count of each loaded table.
+    """
+    from hingewatch.sources.csv import csv_ingest
+
+    configure(spark)
+    frames = {name: csv_ingest(spark, path, schemas.RAW_SCHEMAS[name]) for name, path in folders.items()}
+    load_raw_tables(spark, RawTables(households=frames["raw_households"],
+                                     devices=frames["raw_devices"],
+                                     events=frames["raw_access_events"],
+                                     health=frames["raw_device_health"]), wh)
+    parts = [read_raw(spark, wh, name).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name in folders]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
