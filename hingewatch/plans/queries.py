@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hingewatch.operators import dashboard, diagnostics, dimensions, insights, quality
+from hingewatch.operators import dashboard, diagnostics, dimensions, insights, prediction, quality
 from hingewatch.operators.filters import Filters, apply_filters
 from hingewatch.plans.models import models
 from hingewatch.sources.tables import load_raw
@@ -237,3 +237,18 @@ def failure_rate_by_firmware_asof(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw(spark, root)
     return insights.failure_rate_by_firmware_asof(raw.events,
                                                   dimensions.device_history_scd2(raw.devices))
+
+
+# Prediction and segmentation --------------------------------------------------
+
+def failure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return prediction.failure_risk_model(m.device_daily_summary, m.daily_health, m.dim_device)
+
+
+def battery_level_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return prediction.battery_level_forecast(models(spark, root).daily_health)
+
+
+def device_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return prediction.device_usage_clusters(load_raw(spark, root).events)
