@@ -101,16 +101,19 @@ def signal_histogram(daily: DataFrame, bins: int = 30) -> DataFrame:
     """Counts of device-day mean signal in ``bins`` equal-width bins over min..max.
 
     The maximum falls in the last bin; with a single distinct value every value
-    is in bin 1. Only bins holding a value appear. The bounds are a scalar
-    subquery (one global aggregate), so the values are binned where they lie.
+    is in bin 1. Only bins holding a value appear. The bounds are one scalar
+    subquery (a global aggregate) attached to each value, so values are binned
+    where they lie and the bounds are computed once.
     """
     vals = daily.select(F.col("avg_signal_strength_dbm").alias("x")).where(F.col("x").isNotNull())
     bounds = vals.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("b")).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    with_bounds = vals.select("x", bounds.alias("b"))
+    lo, hi = F.col("b.lo"), F.col("b.hi")
     nb = F.lit(float(bins))
     raw_bin = F.floor(nb * (F.col("x") - lo) / (hi - lo)) + 1
     b = F.when(hi > lo, F.least(F.lit(bins).cast("bigint"), raw_bin)).otherwise(F.lit(1))
-    counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = (with_bounds.groupBy(b.cast("int").alias("bin"), F.col("b"))
+              .agg(F.count(F.lit(1)).alias("count")))
     width = (hi - lo) / nb
     return (counts.select(
                 "bin",
