@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hingewatch.operators import dimensions, facts, staging, wide
+from hingewatch.operators.filters import filter_date_range
 from hingewatch.sources.tables import RawTables, load_raw
 
 
@@ -69,6 +70,21 @@ class Models:
     def events_wide(self) -> DataFrame:
         return wide.events_wide_from_raw(self.raw.events, self.dim_device, self.dim_household)
 
+    def for_days(self, start, end=None) -> "Models":
+        """Models whose facts cover only calendar days ``start`` to ``end``.
+
+        The summary and both wide tables are per-day aggregates, so restricting
+        raw events and health to the days first gives the same rows for those
+        days while letting both scans skip everything else. Dimensions keep all
+        installation records.
+        """
+        if start is None and end is None:
+            return self
+        return Models(RawTables(
+            households=self.raw.households, devices=self.raw.devices,
+            events=filter_date_range(self.raw.events, "created_at", start, end),
+            health=filter_date_range(self.raw.health, "reported_at", start, end)))
+
     def quality_inputs(self) -> dict[str, DataFrame]:
         """The models the declared checks look at, by model name."""
         return {

@@ -91,5 +91,7 @@ def published_views(spark: SparkSession, root: str) -> DataFrame:
 def fleet_report(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
     """Every dashboard answer for one selection, one row per section."""
     m = models(spark, root)
+    if filters is not None:
+        m = m.for_days(filters.start, filters.end)
     sections = build_fleet_report(m.daily_wide, m.events_wide, filters)
     return report_payload(sections)

@@ -71,8 +71,13 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.kpi_summary(models(spark, root).daily_wide)
 
 
+def _selected_daily(spark: SparkSession, root: str, filters: Filters) -> DataFrame:
+    m = models(spark, root).for_days(filters.start, filters.end)
+    return apply_filters(m.daily_wide, filters, "date")
+
+
 def kpi_summary_filtered(spark: SparkSession, root: str) -> DataFrame:
-    daily = apply_filters(models(spark, root).daily_wide, WEEK_WEST_GDO100, "date")
+    daily = _selected_daily(spark, root, WEEK_WEST_GDO100)
     return dashboard.kpi_summary(daily)
 
 
@@ -93,7 +98,7 @@ def failure_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_rate_by_model_filtered(spark: SparkSession, root: str) -> DataFrame:
-    daily = apply_filters(models(spark, root).daily_wide, GARAGE_DOORS_WEEK3, "date")
+    daily = _selected_daily(spark, root, GARAGE_DOORS_WEEK3)
     return dashboard.failure_rate_by_model(daily)
 
 
