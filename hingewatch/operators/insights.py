@@ -202,3 +202,36 @@ def failure_rate_by_firmware_asof(raw_events: DataFrame, history: DataFrame) ->
     return (matched.where(F.col("firmware_version").isNotNull())
             .groupBy("firmware_version").agg(f.alias("failures"), n.alias("total_events"))
             .withColumn("failure_rate", safe_percent("failures", "total_events")))
+
+
+def trigger_failure_rates(events: DataFrame) -> DataFrame:
+    """Failure rate per trigger source and device type: do app, keypad or
+    scheduled commands fail more often, and on which kind of device?"""
+    return (events.where(F.col("trigger_source").isNotNull() & F.col("device_type").isNotNull())
+            .groupBy("trigger_source", "device_type")
+            .agg(count_where(F.col("event_type") == "command_failed").alias("failures"),
+                 F.count(F.lit(1)).alias("total_events"))
+            .withColumn("failure_rate", safe_percent("failures", "total_events")))
+
+
+def failure_streaks(summary: DataFrame) -> DataFrame:
+    """Each device's longest run of consecutive days with a failed command.
+
+    Gaps-and-islands over the device's failing days: day number minus the
+    day's rank is constant along a run. Ties go to the earliest run. Windows
+    span one device's days, not its events.
+    """
+    failing = (summary.where(F.col("device_id").isNotNull() & F.col("date").isNotNull()
+                             & (F.col("failures") > 0))
+               .select("device_id", F.to_date("date").alias("day"))
+               .distinct())
+    w = Window.partitionBy("device_id").orderBy("day")
+    islands = failing.withColumn(
+        "_island", F.date_sub(F.col("day"), F.row_number().over(w)))
+    runs = (islands.groupBy("device_id", "_island")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("start"), F.max("day").alias("end")))
+    best = runs.groupBy("device_id").agg(
+        F.max_by(F.struct("days", "start", "end"),
+                 F.struct(F.col("days"), F.datediff(F.lit("2100-01-01"), F.col("start")))).alias("_b"))
+    return best.select("device_id", F.col("_b.days").cast("bigint").alias("longest_streak_days"),
+                       F.col("_b.start").alias("streak_start"), F.col("_b.end").alias("streak_end"))

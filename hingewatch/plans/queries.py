@@ -257,3 +257,11 @@ def battery_level_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def device_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
     return prediction.device_usage_clusters(load_raw(spark, root).events)
+
+
+def trigger_failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    return insights.trigger_failure_rates(models(spark, root).events_wide)
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.failure_streaks(models(spark, root).device_daily_summary)
