@@ -14,6 +14,19 @@ from hingewatch.functions import (
     fixed_decimals, grouped_thousands, mean_or_zero, percent_or_zero, safe_percent,
 )
 
+def row_count(events: DataFrame):
+    """Rows represented: a plain count, or the sum of a pre-counted ``rows`` weight."""
+    return (F.sum("rows").cast("bigint") if "rows" in events.columns
+            else F.count(F.lit(1)))
+
+
+def failed_count(events: DataFrame):
+    """Failed commands represented, plain or pre-counted (``failed_rows``)."""
+    if "failed_rows" in events.columns:
+        return F.sum("failed_rows").cast("bigint")
+    return F.sum(F.when(F.col("event_type") == "command_failed", 1).otherwise(0)).cast("bigint")
+
+
 KPI_COLUMNS = ("total_events", "total_failures", "failure_rate", "avg_online_pct", "avg_battery_pct")
 
 
@@ -130,7 +143,7 @@ def breakdown(events: DataFrame, col: str) -> DataFrame:
     row per distinct value, so the events are scanned once.
     """
     counts = (events.where(F.col(col).isNotNull())
-              .groupBy(col).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(col).agg(row_count(events).alias("count")))
     total = F.sum("count").over(Window.partitionBy())
     return (counts.withColumn("share", F.col("count") / total)
             .orderBy(F.desc("count"), F.asc(col)))

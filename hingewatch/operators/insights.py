@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingewatch.functions import count_where, day_start, mean_or_zero, percent_or_zero, safe_percent
-from hingewatch.operators.dashboard import failure_rate_by, kpi_measures
+from hingewatch.operators.dashboard import failed_count, failure_rate_by, kpi_measures, row_count
 from hingewatch.operators.sequences import pair_with_next
 from hingewatch.operators.staging import stg_access_events
 
@@ -36,6 +36,34 @@ def household_activity_summary(fact: DataFrame) -> DataFrame:
                  F.max("event_ts").alias("last_event_ts")))
 
 
+def household_activity_from_raw(raw_events: DataFrame, dim_dev: DataFrame,
+                                dim_hh: DataFrame) -> DataFrame:
+    """``household_activity_summary`` without building the event fact.
+
+    Events are counted per device first; a household listed k times turns
+    each of its devices' events into k fact rows, so counts scale by k while
+    the set of active devices and the latest time do not.
+    """
+    from hingewatch.operators.dimensions import fact_multiplicity
+    from hingewatch.operators.staging import stg_access_events
+
+    per_device = (stg_access_events(raw_events).where(F.col("device_id").isNotNull())
+                  .groupBy("device_id")
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       count_where(F.col("event_type") == "command_failed").alias("_f"),
+                       F.max("event_ts").alias("_last")))
+    listed = dim_hh.select("household_id").where(F.col("household_id").isNotNull()).distinct()
+    homes = (dim_dev.select("device_id", "household_id").join(listed, "household_id", "inner")
+             .join(fact_multiplicity(dim_dev, dim_hh), "device_id"))
+    k = F.col("fact_rows")
+    return (per_device.join(homes, "device_id", "inner")
+            .groupBy("household_id")
+            .agg(F.count(F.lit(1)).alias("active_devices"),
+                 F.sum(F.col("_n") * k).cast("bigint").alias("events"),
+                 F.sum(F.col("_f") * k).cast("bigint").alias("failures"),
+                 F.max("_last").alias("last_event_ts")))
+
+
 def region_daily_kpis(daily: DataFrame) -> DataFrame:
     """The headline KPIs per region and day."""
     return (daily.where(F.col("region").isNotNull() & F.col("date").isNotNull())
@@ -44,10 +72,12 @@ def region_daily_kpis(daily: DataFrame) -> DataFrame:
 
 def hourly_usage_profile(events: DataFrame) -> DataFrame:
     """Commands and failures by hour of day for each device type."""
-    return (events.where(F.col("device_type").isNotNull() & F.col("event_ts").isNotNull())
-            .groupBy("device_type", F.hour("event_ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 count_where(F.col("event_type") == "command_failed").alias("failures")))
+    hour = F.col("hour") if "hour" in events.columns else F.hour("event_ts").alias("hour")
+    present = events.where(F.col("device_type").isNotNull() & F.col("hour").isNotNull()) \
+        if "hour" in events.columns else \
+        events.where(F.col("device_type").isNotNull() & F.col("event_ts").isNotNull())
+    return (present.groupBy("device_type", hour)
+            .agg(row_count(present).alias("events"), failed_count(present).alias("failures")))
 
 
 def top_failing_devices(summary: DataFrame, n: int = 20) -> DataFrame:
@@ -207,10 +237,9 @@ def failure_rate_by_firmware_asof(raw_events: DataFrame, history: DataFrame) ->
 def trigger_failure_rates(events: DataFrame) -> DataFrame:
     """Failure rate per trigger source and device type: do app, keypad or
     scheduled commands fail more often, and on which kind of device?"""
-    return (events.where(F.col("trigger_source").isNotNull() & F.col("device_type").isNotNull())
-            .groupBy("trigger_source", "device_type")
-            .agg(count_where(F.col("event_type") == "command_failed").alias("failures"),
-                 F.count(F.lit(1)).alias("total_events"))
+    present = events.where(F.col("trigger_source").isNotNull() & F.col("device_type").isNotNull())
+    return (present.groupBy("trigger_source", "device_type")
+            .agg(failed_count(present).alias("failures"), row_count(present).alias("total_events"))
             .withColumn("failure_rate", safe_percent("failures", "total_events")))
 
 

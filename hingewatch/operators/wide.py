@@ -54,3 +54,27 @@ def events_wide_from_raw(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: Data
     return (ev.join(expanded, "device_id", "inner")
             .withColumn("event_date", F.to_date("event_ts"))
             .select(*EVENTS_WIDE_COLUMNS))
+
+
+def weighted_events_wide(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame,
+                         keys: list) -> DataFrame:
+    """``events_wide`` pre-counted by device and ``keys``, with a ``rows`` weight.
+
+    Each group holds the number of ``events_wide`` rows it stands for (the
+    events of a device times its row multiplicity) and, in ``failed_rows``,
+    how many of them are failed commands. Counting before the join turns an
+    event-grain join into a device-grain one; sums of ``rows`` equal counts
+    over ``events_wide``. ``keys`` are column names or named expressions over
+    the raw event columns (``event_ts`` is the event time).
+    """
+    from hingewatch.functions import count_where
+    from hingewatch.operators.staging import stg_access_events
+
+    fact_rows = device_profile(dim_dev, dim_hh, "left").select("device_id")
+    expanded = fact_rows.join(known_device_profile(dim_dev, dim_hh), "device_id", "inner")
+    per_device = (stg_access_events(raw_events)
+                  .groupBy("device_id", *keys)
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       count_where(F.col("event_type") == "command_failed").alias("_f")))
+    return (per_device.join(expanded, "device_id", "inner")
+            .withColumnRenamed("_n", "rows").withColumnRenamed("_f", "failed_rows"))

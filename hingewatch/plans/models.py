@@ -70,6 +70,11 @@ class Models:
     def events_wide(self) -> DataFrame:
         return wide.events_wide_from_raw(self.raw.events, self.dim_device, self.dim_household)
 
+    def events_wide_counts(self, *keys) -> DataFrame:
+        """``events_wide`` pre-counted by device and ``keys`` (see ``weighted_events_wide``)."""
+        return wide.weighted_events_wide(self.raw.events, self.dim_device, self.dim_household,
+                                         list(keys))
+
     def for_days(self, start, end=None) -> "Models":
         """Models whose facts cover only calendar days ``start`` to ``end``.
 

@@ -93,5 +93,7 @@ def fleet_report(spark: SparkSession, root: str, filters: Filters | None = None)
     m = models(spark, root)
     if filters is not None:
         m = m.for_days(filters.start, filters.end)
-    sections = build_fleet_report(m.daily_wide, m.events_wide, filters)
+    counts = m.events_wide_counts(F.to_date("event_ts").alias("event_date"), "event_type",
+                                  "trigger_source")
+    sections = build_fleet_report(m.daily_wide, m.events_wide, filters, counts)
     return report_payload(sections)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hingewatch.operators import dashboard, diagnostics, dimensions, insights, prediction, quality
 from hingewatch.operators.filters import Filters, apply_filters
@@ -115,11 +116,12 @@ def signal_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_type_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.event_type_breakdown(models(spark, root).events_wide)
+    return dashboard.event_type_breakdown(models(spark, root).events_wide_counts("event_type"))
 
 
 def trigger_source_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.trigger_source_breakdown(models(spark, root).events_wide)
+    return dashboard.trigger_source_breakdown(
+        models(spark, root).events_wide_counts("trigger_source"))
 
 
 def recent_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +183,8 @@ def model_firmware_failure_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def household_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return insights.household_activity_summary(models(spark, root).fct_access_events)
+    m = models(spark, root)
+    return insights.household_activity_from_raw(m.raw.events, m.dim_device, m.dim_household)
 
 
 def region_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +192,8 @@ def region_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_usage_profile(spark: SparkSession, root: str) -> DataFrame:
-    return insights.hourly_usage_profile(models(spark, root).events_wide)
+    return insights.hourly_usage_profile(
+        models(spark, root).events_wide_counts(F.hour("event_ts").alias("hour")))
 
 
 def top_failing_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +264,7 @@ def device_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trigger_failure_rates(spark: SparkSession, root: str) -> DataFrame:
-    return insights.trigger_failure_rates(models(spark, root).events_wide)
+    return insights.trigger_failure_rates(models(spark, root).events_wide_counts("trigger_source"))
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The filtered device-day table is computed once and kept (it feeds eight
 answers); the event-grain answers share one small aggregate by event type
-and trigger source, plus a top-100 pass, so the large event table is
-never cached.
+and trigger source (counted per device before the dimension join), plus a
+top-100 pass, so the large event table is never cached.
 """
 
 from __future__ import annotations
@@ -17,14 +17,21 @@ from hingewatch.operators.filters import Filters, apply_filters
 
 
 def fleet_report(daily_wide: DataFrame, events_wide: DataFrame,
-                 filters: Filters | None = None) -> dict[str, DataFrame]:
+                 filters: Filters | None = None,
+                 event_counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """All dashboard answers for one selection, by section name.
 
-    The caller should ``unpersist`` the returned ``_cached`` frames when done.
+    ``event_counts`` may give ``events_wide`` pre-counted by day, event type
+    and trigger source (a ``rows`` weight per group), which keeps the event
+    breakdowns at device grain. The caller should ``unpersist`` the returned
+    ``_cached`` frames when done.
     """
+    from hingewatch.operators.dashboard import row_count
+
     daily = apply_filters(daily_wide, filters, "date").persist(StorageLevel.MEMORY_AND_DISK)
     events = apply_filters(events_wide, filters, "event_date")
-    mix = (events.groupBy("event_type", "trigger_source").agg(F.count(F.lit(1)).alias("_n"))
+    counted = events if event_counts is None else apply_filters(event_counts, filters, "event_date")
+    mix = (counted.groupBy("event_type", "trigger_source").agg(row_count(counted).alias("_n"))
            .persist(StorageLevel.MEMORY_AND_DISK))
     by_type = mix.groupBy("event_type").agg(F.sum("_n").alias("_n"))
     by_source = mix.groupBy("trigger_source").agg(F.sum("_n").alias("_n"))
@@ -63,8 +70,14 @@ def report_payload(sections: dict[str, DataFrame]) -> DataFrame:
     for name, df in sections.items():
         if name.startswith("_"):
             continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
-                            F.to_json(F.collect_list(F.struct(*df.columns))).alias("payload"))
+        # Positions follow the section's own sort (ids grow with partition
+        # and row order), so sorted sections keep their order in the payload.
+        ranked = df.select(F.monotonically_increasing_id().alias("_pos"),
+                           F.struct(*df.columns).alias("_row"))
+        ordered = F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_row"))),
+                              lambda x: x["_row"])
+        payload = F.to_json(ordered, {"ignoreNullFields": "false"})
+        parts.append(ranked.agg(F.count(F.lit(1)).alias("rows"), payload.alias("payload"))
                      .select(F.lit(name).alias("section"), "rows", "payload"))
     out = parts[0]
     for p in parts[1:]:
