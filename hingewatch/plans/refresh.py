@@ -100,11 +100,53 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     fact = facts.fct_access_events(events, dim_dev, dim_hh)
     table_reload(fact.withColumn(DAY, calendar_date("event_ts")).sortWithinPartitions(DAY),
                  wh.mart("fct_access_events"), (DAY,))
-    summary = facts.build_daily_summary(events, health, dim_dev, dim_hh)
+    write_all_partials(spark, wh, events, health)
+    mult = dimensions.fact_multiplicity(dim_dev, dim_hh)
+    summary = facts.summary_from_partials(read_partials(spark, wh), mult)
     table_reload(summary.withColumn(DAY, F.to_date("date")), wh.mart("fct_device_daily_summary"),
                  (DAY,))
 
 
+BATCH_SOURCE = "batch"
+
+
+def _stream_source(batch_id) -> F.Column:
+    return F.format_string("s%012d", F.lit(batch_id) if isinstance(batch_id, int) else batch_id)
+
+
+def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, health: DataFrame) -> None:
+    """Replace the partials log: batch tables, plus landed stream rows by batch id.
+
+    Stream rows keep their own batch ids as sources, the same keys the
+    incremental refresh writes, so replaying a landed batch later overwrites
+    its partials instead of adding to them.
+    """
+    parts = facts.daily_partials(events, health).withColumn("source", F.lit(BATCH_SOURCE))
+    landing = wh.landing
+    if _exists(spark, landing.events, ingest.EVENTS_SCHEMA):
+        cols_ev = list(schemas.RAW_ACCESS_EVENTS.fieldNames()) + ["batch_id"]
+        cols_hl = list(schemas.RAW_DEVICE_HEALTH.fieldNames()) + ["batch_id"]
+        s_ev = spark.read.schema(ingest.EVENTS_SCHEMA).parquet(landing.events).select(*cols_ev)
+        s_hl = spark.read.schema(ingest.HEALTH_SCHEMA).parquet(landing.health).select(*cols_hl)
+        streamed = facts.daily_partials(s_ev, s_hl, extra_keys=["batch_id"])
+        parts = parts.unionByName(streamed.withColumn("source", _stream_source(F.col("batch_id")))
+                                  .drop("batch_id"))
+    table_reload(parts.withColumn(DAY, F.to_date("date")).repartition(DAY, "source"),
+                 wh.mart("daily_partials"), (DAY, "source"))
+
+
+def _exists(spark: SparkSession, path: str, schema) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def read_partials(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return spark.read.parquet(wh.mart("daily_partials"))
+
+
 def run_quality_checks(spark: SparkSession, wh: Warehouse) -> int:
     """Evaluate the declared checks on the published tables; store the report."""
     models = {
@@ -149,13 +191,15 @@ def _day_filter(col: str, days: list) -> F.Column:
 class IncrementalRefresh:
     """Bring the daily summary up to date as streamed rows land.
 
-    For each landed micro-batch the calendar days it touches (in either
-    topic) are recomputed from the stored batch rows plus all streamed rows of
-    those days, and only those day partitions of the summary are replaced.
-    Because a day is always recomputed from everything stored for it, late
-    rows of any age are counted, a health-only day stays absent, and
-    replaying a batch gives the same table. Dimensions come from the batch
-    tables; a dimension change needs a full refresh.
+    Each landed micro-batch stores its own device-day partials (additive
+    sums) under its batch id, then the calendar days it touches in either
+    topic are recomputed from all partials of those days, and only those day
+    partitions of the summary are replaced. The cost follows the touched
+    days' partials, not their raw rows. Because a day is recomputed from
+    everything stored for it, late rows of any age are counted, a health-only
+    day stays absent, and replaying a batch (which overwrites its own
+    partials) gives the same table. Dimensions come from the batch tables; a
+    dimension change needs a full refresh, which also compacts the partials.
     """
 
     def __init__(self, spark: SparkSession, wh: Warehouse, recheck: bool = True,
@@ -174,29 +218,29 @@ class IncrementalRefresh:
         hl = decode.accepted_health(decoded).select(calendar_date("reported_at").alias("d"))
         return [r["d"] for r in ev.unionByName(hl).distinct().collect()]
 
+    def write_batch_partials(self, decoded: DataFrame, batch_id: int) -> None:
+        """Store this batch's device-day partials under its own batch id."""
+        from hingewatch.streaming import decode
+
+        parts = facts.daily_partials(decode.accepted_events(decoded),
+                                     decode.accepted_health(decoded))
+        (parts.withColumn("source", _stream_source(batch_id))
+         .withColumn(DAY, F.to_date("date"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY, "source").parquet(self.wh.mart("daily_partials")))
+
     def refresh_days(self, days: list) -> None:
+        """Recompute the summary of ``days`` from their partials; replace those days."""
         if not days:
             return
         spark, wh = self.spark, self.wh
-        cols_ev = list(schemas.RAW_ACCESS_EVENTS.fieldNames())
-        cols_hl = list(schemas.RAW_DEVICE_HEALTH.fieldNames())
-        stream_ev = (spark.read.schema(ingest.EVENTS_SCHEMA).parquet(wh.landing.events)
-                     .where(_day_filter("event_day", days)).select(*cols_ev))
-        stream_hl = (spark.read.schema(ingest.HEALTH_SCHEMA).parquet(wh.landing.health)
-                     .where(_day_filter("event_day", days)).select(*cols_hl))
+        partials = read_partials(spark, wh).where(_day_filter(DAY, days))
+        mult = None
         if self.with_batch:
-            batch_ev = spark.read.parquet(wh.raw("raw_access_events")).where(_day_filter(DAY, days))
-            batch_hl = spark.read.parquet(wh.raw("raw_device_health")).where(_day_filter(DAY, days))
-            events = batch_ev.select(*cols_ev).unionByName(stream_ev)
-            health = batch_hl.select(*cols_hl).unionByName(stream_hl)
             dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")
             dim_hh = read_mart(spark, wh, "dim_household")
-            summary = facts.build_daily_summary(events, health, dim_dev, dim_hh)
-        else:
-            from hingewatch.operators.staging import stg_access_events
-
-            counts = facts.count_daily_events(stg_access_events(stream_ev))
-            summary = facts.device_daily_summary(counts, facts.daily_health(stream_hl))
+            mult = dimensions.fact_multiplicity(dim_dev, dim_hh)
+        summary = facts.summary_from_partials(partials, mult)
         (summary.withColumn(DAY, F.to_date("date"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY).parquet(wh.mart("fct_device_daily_summary")))
@@ -219,6 +263,7 @@ class IncrementalRefresh:
         report.write.mode("overwrite").parquet(wh.quality_report)
 
     def __call__(self, spark: SparkSession, batch_id: int, decoded: DataFrame) -> None:
+        self.write_batch_partials(decoded, batch_id)
         self.refresh_days(self.touched_days(decoded))
         if self.recheck:
             self.recheck_summary()
