@@ -147,6 +147,49 @@ def read_partials(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(wh.mart("daily_partials"))
 
 
+SUMMARY_MODEL = "fct_device_daily_summary"
+
+
+def summary_checks_by_day(summary: DataFrame, dim_dev: DataFrame) -> DataFrame:
+    """Violations of the summary's row-level checks, per calendar day.
+
+    Rows are first reduced to (day, device) with their count, so the
+    relationship check's anti-join moves distinct devices per day.
+    """
+    per = (summary.groupBy(F.to_date("date").alias(DAY), "device_id")
+           .agg(F.count(F.lit(1)).alias("_rows"),
+                F.sum(F.when(F.col("date").isNull(), 1).otherwise(0)).alias("_null_date")))
+    known = dim_dev.select(F.col("device_id").alias("_known")).where(F.col("_known").isNotNull())
+    flagged = (per.join(known, F.col("device_id") == F.col("_known"), "left")
+               .groupBy(DAY)
+               .agg(F.sum(F.when(F.col("device_id").isNull(), F.col("_rows")).otherwise(0))
+                    .alias("device_id|not_null"),
+                    F.sum(F.when(F.col("device_id").isNotNull() & F.col("_known").isNull(),
+                                 F.col("_rows")).otherwise(0)).alias("device_id|relationships"),
+                    F.sum("_null_date").alias("date|not_null")))
+    stacked = F.stack(F.lit(3),
+                      F.lit("device_id"), F.lit("not_null"), F.col("`device_id|not_null`"),
+                      F.lit("device_id"), F.lit("relationships"), F.col("`device_id|relationships`"),
+                      F.lit("date"), F.lit("not_null"), F.col("`date|not_null`"))
+    return flagged.select(DAY, stacked.alias("column_name", "check_name", "failures")).select(
+        "column_name", "check_name", F.col("failures").cast("bigint").alias("failures"), DAY)
+
+
+def write_summary_checks(spark: SparkSession, wh: Warehouse, summary: DataFrame, dim_dev: DataFrame,
+                         days: list | None = None) -> None:
+    """Store per-day summary check counts (all days, or only ``days``)."""
+    rows = summary if days is None else summary.where(_day_filter(DAY, days))
+    out = summary_checks_by_day(rows, dim_dev)
+    w = out.write.mode("overwrite").partitionBy(DAY)
+    if days is not None:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(wh.mart("summary_checks_by_day"))
+
+
+def read_summary_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return spark.read.parquet(wh.mart("summary_checks_by_day"))
+
+
 def run_quality_checks(spark: SparkSession, wh: Warehouse) -> int:
     """Evaluate the declared checks on the published tables; store the report."""
     models = {
@@ -157,6 +200,8 @@ def run_quality_checks(spark: SparkSession, wh: Warehouse) -> int:
         "fct_device_daily_summary": read_mart(spark, wh, "fct_device_daily_summary"),
     }
     table_reload(quality.quality_report(models), wh.quality_report)
+    write_summary_checks(spark, wh, spark.read.parquet(wh.mart(SUMMARY_MODEL)),
+                         models["dim_device"])
     report = spark.read.parquet(wh.quality_report)
     return report.where(~F.col("passed")).count()
 
@@ -245,28 +290,35 @@ class IncrementalRefresh:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY).parquet(wh.mart("fct_device_daily_summary")))
 
-    def recheck_summary(self) -> None:
-        """Recompute the summary's checks and replace them in the report."""
+    def recheck_summary(self, days: list) -> None:
+        """Recount the summary's checks for ``days`` and update the report.
+
+        The summary's checks count violating rows, which add up across days,
+        so per-day counts are kept and only the touched days are recounted.
+        """
         spark, wh = self.spark, self.wh
-        summary = read_mart(spark, wh, "fct_device_daily_summary")
+        summary = spark.read.parquet(wh.mart(SUMMARY_MODEL))
         dim_dev = read_mart(spark, wh, "dim_device")
-        rules = [r for r in quality.RULES if r.model == "fct_device_daily_summary"]
-        fresh = quality.quality_report({"fct_device_daily_summary": summary, "dim_device": dim_dev},
-                                       rules).collect()
-        old = [r for r in spark.read.parquet(wh.quality_report).collect()
-               if r["model"] != "fct_device_daily_summary"]
-        rows = [tuple(r) for r in old] + [tuple(r) for r in fresh]
-        order = {(r.model, r.column, r.check): i for i, r in enumerate(quality.RULES)}
-        rows.sort(key=lambda r: order[(r[0], r[1], r[2])])
+        write_summary_checks(spark, wh, summary, dim_dev, days)
+        totals = {(r.column_name, r.check_name): r.failures for r in
+                  read_summary_checks(spark, wh).groupBy("column_name", "check_name")
+                  .agg(F.sum("failures").cast("bigint").alias("failures")).collect()}
+        rows = []
+        for r in spark.read.parquet(wh.quality_report).collect():
+            failures = r.failures
+            if r.model == SUMMARY_MODEL:
+                failures = totals.get((r.column_name, r.check_name), 0)
+            rows.append((r.model, r.column_name, r.check_name, failures, failures == 0))
         report = spark.createDataFrame(rows, "model string, column_name string, check_name string, "
                                              "failures bigint, passed boolean")
         report.write.mode("overwrite").parquet(wh.quality_report)
 
     def __call__(self, spark: SparkSession, batch_id: int, decoded: DataFrame) -> None:
         self.write_batch_partials(decoded, batch_id)
-        self.refresh_days(self.touched_days(decoded))
-        if self.recheck:
-            self.recheck_summary()
+        days = self.touched_days(decoded)
+        self.refresh_days(days)
+        if self.recheck and days:
+            self.recheck_summary(days)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Land one batch of messages and refresh; replaying a batch id is harmless."""

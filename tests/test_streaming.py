@@ -111,3 +111,13 @@ def test_incremental_refresh_equals_full_recompute(spark, data_dir):
     want = facts.build_daily_summary(events, health, dimensions.dim_device(raw.devices),
                                      dimensions.dim_household(raw.households))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+    # The report's summary checks were recounted for the touched days only;
+    # they must equal checks over the final summary.
+    from hingewatch.operators import quality
+
+    rules = [r for r in quality.RULES if r.model == "fct_device_daily_summary"]
+    fresh = quality.quality_report({"fct_device_daily_summary": got,
+                                    "dim_device": dimensions.dim_device(raw.devices)}, rules).collect()
+    stored = [r for r in spark.read.parquet(wh.quality_report).collect()
+              if r.model == "fct_device_daily_summary"]
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, fresh))
