@@ -57,3 +57,8 @@ def epoch_millis(ts) -> Column:
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1_000_000.0)
+
+
+def event_key(device_id, ts) -> Column:
+    """Stream event id ``<device id>-<epoch milliseconds of the event time>``."""
+    return F.concat_ws("-", _col(device_id).cast("string"), epoch_millis(ts).cast("string"))
