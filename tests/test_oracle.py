@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hingewatch.plans import pipelines, queries, reference_sql, stream_queries
+from hingewatch.plans import pipelines, queries, sql_statements, stream_queries
 from tests.compare import assert_same_rows
 
 MODULES = (queries, stream_queries, pipelines)
@@ -23,13 +23,13 @@ def _query(name):
     raise KeyError(name)
 
 
-NAMES = [n for n in reference_sql.available() if n not in HELPERS]
+NAMES = [n for n in sql_statements.available() if n not in HELPERS]
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_smallest_tables(spark, data_dir, name):
     root = f"{data_dir}/sf0.001"
-    assert_same_rows(_query(name)(spark, root), root, reference_sql.statement(name))
+    assert_same_rows(_query(name)(spark, root), root, sql_statements.statement(name))
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in SLOW])
@@ -37,4 +37,4 @@ def test_matches_sql_on_dirty_tables(spark, data_dir, name):
     root = f"{data_dir}/odd"
     if not os.path.isdir(root):
         pytest.skip("no dirty table set next to the scale folders")
-    assert_same_rows(_query(name)(spark, root), root, reference_sql.statement(name))
+    assert_same_rows(_query(name)(spark, root), root, sql_statements.statement(name))
