@@ -1,9 +1,11 @@
 """Command-line entry for the batch and stream jobs.
 
-    spark-submit -m hingewatch full-refresh --source DIR --warehouse DIR
-    spark-submit -m hingewatch load-csv --landing DIR --warehouse DIR
-    spark-submit -m hingewatch stream --warehouse DIR (--kafka HOST:PORT | --folder DIR) [--once]
-    spark-submit -m hingewatch report --source DIR [--start D --end D --region R --model M --type T]
+    python -m hingewatch full-refresh --source DIR --warehouse DIR
+    python -m hingewatch load-csv --landing DIR --warehouse DIR
+    python -m hingewatch stream --warehouse DIR (--kafka HOST:PORT | --folder DIR) [--once]
+    python -m hingewatch report --source DIR [--start D --end D --region R --model M --type T]
+
+On a cluster, pass this file to ``spark-submit`` with the package in ``--py-files``.
 
 ``full-refresh`` exits with status 2 when a quality check fails (after the
 marts are published).

@@ -121,3 +121,31 @@ def test_incremental_refresh_equals_full_recompute(spark, data_dir):
     stored = [r for r in spark.read.parquet(wh.quality_report).collect()
               if r.model == "fct_device_daily_summary"]
     assert sorted(map(tuple, stored)) == sorted(map(tuple, fresh))
+
+
+def test_consumer_lag_matches_a_plain_recount(spark, data_dir):
+    from hingewatch.streaming import reports
+
+    root = f"{data_dir}/sf0.001"
+    run = new_run_dir(spark, "test-lag")
+    folder = f"{run}/topic"
+    _topic_files(spark, root, folder, parts=4)
+    landing = ingest.Landing(f"{run}/landing")
+    ingest.run_ingest(recorded_stream(spark, f"{folder}/*", max_files_per_trigger=1), landing)
+    metrics = ingest.landed_metrics(spark, landing)
+    rows = [r.asDict() for r in metrics.collect()]
+    assert len({r["batch_id"] for r in rows}) == 4
+    got = {(r.batch_id, r.topic, r.partition): r for r in reports.consumer_lag(metrics).collect()}
+    for r in rows:
+        b, key = r["batch_id"], (r["topic"], r["partition"])
+        mine = [x for x in rows if (x["topic"], x["partition"]) == key]
+        upto = [x for x in mine if x["batch_id"] <= b]
+        ingested = max(x["last_offset"] for x in upto)
+        until = max(x["last_timestamp"] for x in upto)
+        batch_time = max(x["last_timestamp"] for x in rows if x["batch_id"] == b)
+        newest = max(((x["last_offset"], x["last_timestamp"]) for x in mine
+                      if x["last_timestamp"] <= batch_time))
+        g = got[(b,) + key]
+        assert (g.ingested_offset, g.newest_offset) == (ingested, newest[0])
+        assert g.lag_messages == max(newest[0] - ingested, 0)
+        assert g.lag_seconds == max((newest[1] - until).total_seconds(), 0.0)
