@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
             query.awaitTermination()
     elif args.command == "report":
         from hingewatch.operators.filters import Filters
-        from hingewatch.plans.pipelines import fleet_report
+        from hingewatch.plans.jobs import fleet_report
 
         filters = Filters(start=_date(args.start), end=_date(args.end), region=args.region,
                           model=args.model, device_type=args.type)

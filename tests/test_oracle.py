@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from hingewatch.plans import pipelines, queries, sql_statements, stream_queries
+from hingewatch.plans import jobs, queries, sql_statements, stream_queries
 from tests.compare import assert_same_rows
 
-MODULES = (queries, stream_queries, pipelines)
+MODULES = (queries, stream_queries, jobs)
 # Statements that only serve as building blocks of others.
 HELPERS = {"stream_decoded", "stream_events", "stream_health"}
 # Queries that run whole jobs or streams; checked on one table set to bound test time.

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from hingewatch.operators.filters import Filters
-from hingewatch.plans import pipelines, queries
+from hingewatch.plans import jobs, queries
 
 ORDERED = {"recent_daily", "recent_events", "daily_trends", "signal_histogram",
            "event_type_breakdown", "trigger_source_breakdown"}
@@ -31,7 +31,7 @@ def _norm(rows):
 
 def test_sections_match_standalone_queries(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    report = {r.section: json.loads(r.payload) for r in pipelines.fleet_report(spark, root).collect()}
+    report = {r.section: json.loads(r.payload) for r in jobs.fleet_report(spark, root).collect()}
     for section in ("kpi_summary", "kpi_labels", "daily_trends", "failure_rate_by_model",
                     "failure_rate_by_firmware", "battery_by_device_type", "signal_histogram",
                     "event_type_breakdown", "trigger_source_breakdown", "recent_daily", "recent_events"):
@@ -48,6 +48,6 @@ def test_filtered_report_matches_filtered_kpis(spark, data_dir):
     selection = Filters(start=dt.date(2026, 2, 8), end=dt.date(2026, 2, 14), region="US-West",
                         model="GDO-100")
     report = {r.section: json.loads(r.payload)
-              for r in pipelines.fleet_report(spark, root, selection).collect()}
+              for r in jobs.fleet_report(spark, root, selection).collect()}
     want = _norm(r.asDict() for r in queries.kpi_summary_filtered(spark, root).collect())
     assert _norm(report["kpi_summary"]) == want
