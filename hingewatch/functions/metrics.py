@@ -27,8 +27,12 @@ def count_where(cond: Column) -> Column:
 
 
 def safe_percent(num, den) -> Column:
-    """``100 * num / den`` as a double; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double")) * F.lit(100.0)
+    """``100 * num / den`` as a double; NULL when the denominator is 0 or NULL.
+
+    Scaling before dividing rounds once, so the result is the correctly
+    rounded value of the exact ratio times 100 for whole-number inputs.
+    """
+    return F.try_divide(F.lit(100.0) * _col(num).cast("double"), _col(den).cast("double"))
 
 
 def percent_or_zero(num, den) -> Column:

@@ -131,7 +131,9 @@ def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, he
         streamed = facts.daily_partials(s_ev, s_hl, extra_keys=["batch_id"])
         parts = parts.unionByName(streamed.withColumn("source", _stream_source(F.col("batch_id")))
                                   .drop("batch_id"))
-    table_reload(parts.withColumn(DAY, F.to_date("date")).repartition(DAY, "source"),
+    # Sorting inside each task (not repartitioning by day) keeps a busy day
+    # spread over all writers while each writer has one file open at a time.
+    table_reload(parts.withColumn(DAY, F.to_date("date")).sortWithinPartitions(DAY, "source"),
                  wh.mart("daily_partials"), (DAY, "source"))
 
 

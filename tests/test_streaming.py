@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hingewatch import schemas
 from hingewatch.plans import refresh
@@ -149,3 +150,48 @@ def test_consumer_lag_matches_a_plain_recount(spark, data_dir):
         assert (g.ingested_offset, g.newest_offset) == (ingested, newest[0])
         assert g.lag_messages == max(newest[0] - ingested, 0)
         assert g.lag_seconds == max((newest[1] - until).total_seconds(), 0.0)
+
+
+def _msg(topic, value, partition, offset, ts):
+    return (None, bytearray(value), topic, partition, offset, ts)
+
+
+def test_stream_state_keeps_first_copy_and_newest_report(spark):
+    """Across two micro-batches: an event id whose earlier copy arrives second
+    is replaced by it; an older health report arriving late never wins."""
+    from hingewatch.streaming import stateful
+
+    run = new_run_dir(spark, "test-state")
+    folder = f"{run}/topic"
+    t = dt.datetime
+    # Made-up messages for the test.
+    first = [
+        _msg("access-events", b'{"event_id": "9-1", "device_id": 9, "event_ts": "2026-02-01T10:00:00", '
+             b'"event_type": "open", "trigger_source": "app", "user_id": 5}', 0, 0, t(2026, 2, 1, 10, 0, 5)),
+        _msg("device-health", b'{"device_id": 9, "reported_at": "2026-02-02T00:00:00", "battery_pct": 50, '
+             b'"signal_strength_dbm": -60, "is_online": true}', 1, 0, t(2026, 2, 2, 0, 0, 1)),
+    ]
+    second = [
+        _msg("access-events", b'{"event_id": "9-1", "device_id": 9, "event_ts": "2026-02-01T10:00:00", '
+             b'"event_type": "open", "trigger_source": "app", "user_id": 6}', 2, 0, t(2026, 2, 1, 10, 0, 1)),
+        _msg("device-health", b'{"device_id": 9, "reported_at": "2026-02-01T00:00:00", "battery_pct": 90, '
+             b'"signal_strength_dbm": -50, "is_online": false}', 1, 1, t(2026, 2, 3)),
+    ]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schemas.DEVICE_MESSAGES).coalesce(1).write.parquet(f"{folder}/b={i}")
+
+    def stream():
+        return recorded_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+
+    stateful.configure_state_store(spark)
+    dedup = stateful.event_dedup_state(stream())
+    stateful.run_change_log(dedup, f"{run}/dedup", f"{run}/dedup_ckpt")
+    schema = T.StructType(dedup.schema.fields + [T.StructField("batch_id", T.LongType())])
+    kept = stateful.current_state(spark, f"{run}/dedup", ["dedup_key"], schema).collect()
+    assert [(r.event_id, r.user_id) for r in kept] == [("9-1", 6)]
+
+    latest = stateful.latest_health_state(stream())
+    stateful.run_change_log(latest, f"{run}/latest", f"{run}/latest_ckpt")
+    schema = T.StructType(latest.schema.fields + [T.StructField("batch_id", T.LongType())])
+    (row,) = stateful.current_state(spark, f"{run}/latest", ["device_id"], schema).collect()
+    assert (row.reported_at, row.battery_pct) == (t(2026, 2, 2), 50.0)
