@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,8 +38,23 @@ def filter_date_range(df: DataFrame, date_col: str, start, end=None) -> DataFram
     return df.where(cond)
 
 
-def _equals(col: str, value: str | None) -> Column | None:
-    return None if value is None else (F.col(col) == F.lit(value))
+def _equals(df: DataFrame, col: str, value: str | None) -> DataFrame:
+    return df if value is None else df.where(F.col(col) == F.lit(value))
+
+
+def filter_region(df: DataFrame, region: str | None = None) -> DataFrame:
+    """Rows of exactly this region (all rows when ``None``)."""
+    return _equals(df, "region", region)
+
+
+def filter_model(df: DataFrame, model: str | None = None) -> DataFrame:
+    """Rows of exactly this device model (all rows when ``None``)."""
+    return _equals(df, "model", model)
+
+
+def filter_device_type(df: DataFrame, device_type: str | None = None) -> DataFrame:
+    """Rows of exactly this device type (all rows when ``None``)."""
+    return _equals(df, "device_type", device_type)
 
 
 def apply_filters(df: DataFrame, filters: Filters | None, date_col: str) -> DataFrame:
@@ -47,11 +62,9 @@ def apply_filters(df: DataFrame, filters: Filters | None, date_col: str) -> Data
     if filters is None:
         return df
     out = filter_date_range(df, date_col, filters.start, filters.end)
-    for cond in (_equals("region", filters.region), _equals("model", filters.model),
-                 _equals("device_type", filters.device_type)):
-        if cond is not None:
-            out = out.where(cond)
-    return out
+    out = filter_region(out, filters.region)
+    out = filter_model(out, filters.model)
+    return filter_device_type(out, filters.device_type)
 
 
 def filter_present(df: DataFrame, cols: list[str]) -> DataFrame:
