@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hingewatch.functions import count_where, day_start, mean_or_zero, percent_or_zero, safe_percent
+from hingewatch.functions import count_where, safe_percent
 from hingewatch.operators.dashboard import failed_count, failure_rate_by, kpi_measures, row_count
 from hingewatch.operators.sequences import pair_with_next
 from hingewatch.operators.staging import stg_access_events

@@ -16,7 +16,6 @@ from hingewatch.session import configure, new_run_dir
 from hingewatch.sources.csv import csv_export as write_csv, csv_ingest
 from hingewatch.sources.messages import keyed_messages, publish, table_stream
 from hingewatch.sources.tables import load_raw, read_table
-from hingewatch.streaming import decode, ingest
 
 SUMMARY = "fct_device_daily_summary"
 
