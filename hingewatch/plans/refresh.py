@@ -257,6 +257,7 @@ class IncrementalRefresh:
         # Without batch tables the summary is built from the topics alone,
         # with no dimension join.
         self.with_batch = with_batch
+        self._landing_ready = False
 
     def touched_days(self, decoded: DataFrame) -> list:
         from hingewatch.streaming import decode
@@ -328,7 +329,9 @@ class IncrementalRefresh:
 
         decoded = decode.decode_messages(messages).persist()
         try:
-            ingest.ensure_landing(self.spark, self.wh.landing)
+            if not self._landing_ready:
+                ingest.ensure_landing(self.spark, self.wh.landing)
+                self._landing_ready = True
             ingest.land_batch(decoded, batch_id, self.wh.landing)
             self(self.spark, batch_id, decoded)
         finally:
