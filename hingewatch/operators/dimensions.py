@@ -47,10 +47,13 @@ def dim_household(raw_households: DataFrame) -> DataFrame:
         F.col("household_id").alias("household_key"), "household_id", "region", "timezone")
 
 
+def _dimension_columns() -> list:
+    return [F.col("device_id").alias("device_key"), "device_id", "household_id", "device_type",
+            "model", "firmware_version", F.to_date("installed_at").alias("installed_date")]
+
+
 def _as_dimension(devices: DataFrame) -> DataFrame:
-    return devices.select(
-        F.col("device_id").alias("device_key"), "device_id", "household_id", "device_type",
-        "model", "firmware_version", F.to_date("installed_at").alias("installed_date"))
+    return devices.select(*_dimension_columns())
 
 
 def current_installations(raw_devices: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def dim_device_with_time(raw_devices: DataFrame) -> DataFrame:
     """``dim_device`` plus the winning record's full ``installed_at``, as stored
     for later merges."""
     cur = current_installations(raw_devices)
-    return _as_dimension(cur).join(cur.select("device_id", "installed_at"), "device_id")
+    return cur.select(*_dimension_columns(), "installed_at")
 
 
 def merge_device_dimension(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def merge_device_dimension(current: DataFrame, changes: DataFrame) -> DataFrame:
     winners = latest_per_key(candidates, ["device_id"],
                              installation_order() + [F.col("_from_change").asc()])
     cols = list(DIM_DEVICE_COLUMNS) + (["installed_at"] if keep_time else [])
-    merged = _as_dimension(winners).join(winners.select("device_id", "installed_at"), "device_id")
+    merged = winners.select(*_dimension_columns(), "installed_at")
     untouched = current.join(touched, "device_id", "left_anti")
     return untouched.select(*cols).unionByName(merged.select(*cols))
 

@@ -26,15 +26,13 @@ def _warehouse(spark: SparkSession, job: str) -> refresh.Warehouse:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the nightly refresh twice over the same input; return the summary.
+    """Run the nightly refresh into a new warehouse; return the published summary.
 
-    The checks' outcome is in the warehouse's quality report; the returned
-    table is the published device-day summary.
+    The checks' outcome is in the warehouse's quality report (violations are
+    reported there rather than raised here).
     """
     wh = _warehouse(spark, "full-refresh")
-    raw = load_raw(spark, root)
-    refresh.full_refresh(spark, raw, wh, fail_on_violations=False)
-    refresh.full_refresh(spark, raw, wh, fail_on_violations=False)
+    refresh.full_refresh(spark, load_raw(spark, root), wh, fail_on_violations=False)
     return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
 
 
