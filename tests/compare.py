@@ -51,6 +51,27 @@ def assert_same_rows(spark_df, root: str, sql: str, digits: int = 6, ordered: bo
     else:
         g, e = as_multiset(got, digits), as_multiset(expected, digits)
         missing, extra = e - g, g - e
-        assert not missing and not extra, (
-            f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
-            f"extra {list(extra.items())[:5]}")
+        if missing or extra:
+            # Values on a rounding boundary: pair rows in a coarse order and
+            # compare floats with a relative tolerance instead.
+            assert _close_rows(got, expected), (
+                f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
+                f"extra {list(extra.items())[:5]}")
+
+
+def _close_rows(got, expected, rel: float = 1e-9) -> bool:
+    if len(got) != len(expected):
+        return False
+
+    def key(row):
+        return tuple(repr(_norm(v, 3)) for v in row)
+
+    for a, b in zip(sorted(got, key=key), sorted(expected, key=key)):
+        for x, y in zip(a, b):
+            x, y = _norm(x, 12), _norm(y, 12)
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
