@@ -33,7 +33,8 @@ def failure_risk_features(summary: DataFrame, health_days: DataFrame,
                           dim_dev: DataFrame) -> DataFrame:
     """Per device-day, features from that device's earlier days only.
 
-    Prior failure share (smoothed towards the fleet's share before the day),
+    Prior failure share (smoothed towards a 7% prior for devices with few
+    earlier commands),
     prior mean daily commands, share of prior days with a failure, recent
     means over the last week, the latest earlier battery and signal, and the
     device's model and type as indicators.
@@ -68,6 +69,7 @@ def failure_risk_features(summary: DataFrame, health_days: DataFrame,
                                           .alias("avg_signal_strength_dbm")).alias("_h"))
                      .where(F.col("_kind") == 0).drop("_kind"))
     attrs = dim_dev.select("device_id", "model", "device_type")
+    # Pseudo-commands and prior failure share used to smooth sparse histories.
     smooth = 20.0
     fleet_rate = 0.07
     out = (feats.join(latest_health, ["device_id", "date"], "left")
