@@ -264,3 +264,15 @@ def failure_streaks(summary: DataFrame) -> DataFrame:
                  F.struct(F.col("days"), F.datediff(F.lit("2100-01-01"), F.col("start")))).alias("_b"))
     return best.select("device_id", F.col("_b.days").cast("bigint").alias("longest_streak_days"),
                        F.col("_b.start").alias("streak_start"), F.col("_b.end").alias("streak_end"))
+
+
+def firmware_adoption(dim_dev: DataFrame) -> DataFrame:
+    """Share of each model's current devices on each firmware version.
+
+    Counted from the device dimension (one row per device); the per-model
+    total is a window over the grouped counts, one row per version.
+    """
+    counts = (dim_dev.where(F.col("model").isNotNull() & F.col("firmware_version").isNotNull())
+              .groupBy("model", "firmware_version").agg(F.count(F.lit(1)).alias("devices")))
+    per_model = F.sum("devices").over(Window.partitionBy("model"))
+    return counts.withColumn("share", F.col("devices") / per_model)

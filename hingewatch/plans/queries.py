@@ -269,3 +269,7 @@ def trigger_failure_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return insights.failure_streaks(models(spark, root).device_daily_summary)
+
+
+def firmware_adoption(spark: SparkSession, root: str) -> DataFrame:
+    return insights.firmware_adoption(models(spark, root).dim_device)
