@@ -29,6 +29,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
 # Bytes of neighbouring records that one range read fetches, at least.
 RANGE_BYTES = 4 << 20
+MOST_TASKS = 20_000
 
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
           "payload_digest string, payload binary")
@@ -163,7 +164,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     names = [c.split()[0] for c in RECORD.split(", ")]
     found = archives.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return found.repartition("path", "start").mapInArrow(read, RECORD)
+    # Each row is small but stands for megabytes, so the number of tasks is set
+    # here, not by the size of the rows.
+    tasks = min(MOST_TASKS, max(1, found.count()))
+    return found.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
 def _open(path: str) -> pa.NativeFile:
