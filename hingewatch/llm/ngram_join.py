@@ -32,13 +32,13 @@ from hingewatch.llm.words import row_groups, window_hashes, word_hashes
 
 # How many documents one tile holds, and up to how many a prefix n-gram pairs.
 TILE_DOCUMENTS = 4096
-PAIRED_DOCUMENTS = 16
+PAIRED_DOCUMENTS = 32
 # The n-grams known as frequent: how many, and how often one must occur among
 # COUNTED n-grams to be noted. They only order the prefixes; results don't
 # depend on them.
 FREQUENT = 1 << 18
-COUNTED = 1 << 21
-NOTED = 4
+COUNTED = 1 << 22
+NOTED = 2
 
 
 def ngram_set(data: bytes | None, width: int) -> np.ndarray:
@@ -94,9 +94,17 @@ def frequent_ngrams(texts: DataFrame, width: int) -> np.ndarray:
                     held, size = held[:1], 0
         yield noted()
 
-    top = (texts.select("data").mapInArrow(count, "gram long, times long").groupBy("gram")
-           .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "gram").limit(FREQUENT).select("gram"))
-    return top.toPandas()["gram"].to_numpy(np.int64)[::-1].view(np.uint64)
+    noted_grams = written(texts.select("data").mapInArrow(count, "gram long, times long").groupBy("gram")
+                          .agg(F.sum("times").alias("times")), "frequent-ngrams")
+    level = F.floor(8 * F.log2("times"))
+    kept, least = 0, 0
+    for row in noted_grams.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += row["count"]
+        if kept > FREQUENT:
+            least = row.level + 1
+            break
+    top = noted_grams.where(level >= least).toPandas().sort_values(["times", "gram"])
+    return top["gram"].to_numpy(np.int64).view(np.uint64)
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -134,9 +142,8 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """(id, component): linked documents always share a component."""
     grams = sets.select("doc_id", "n", F.explode("prefix").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("times"), F.min("doc_id").alias("first")).where("times > 1")
+    counts = grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
     shared = written(grams.join(counts.hint("merge"), "gram"), "ngram-prefixes")
-    many = shared.where((F.col("times") > PAIRED_DOCUMENTS) & (F.col("doc_id") != F.col("first")))
     few = shared.where(F.col("times") <= PAIRED_DOCUMENTS)
     a, b = few.alias("a"), few.alias("b")
     alike = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
@@ -152,7 +159,19 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     close = pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(possible, "a long, b long")
-    return connected_components(close.union(many.select("doc_id", "first")), "ngram-clusters")
+    return connected_components(close.union(_stars(shared.where(F.col("times") > PAIRED_DOCUMENTS), percent)),
+                                "ngram-clusters")
+
+
+def _stars(shared: DataFrame, percent: int) -> DataFrame:
+    """Tie documents that share an n-gram and are of similar size to the first
+    of them, not to each other. Size bands are twice as wide as linked sizes can
+    be apart, and laid twice, half a band apart, so that one holds both."""
+    width = 2.0002 * max(math.log(100 / percent), 1e-6)
+    banded = shared.select("gram", "doc_id", "n", F.explode(F.array(F.lit(0.0), F.lit(0.5))).alias("shift")).select(
+        "gram", "doc_id", "shift", F.floor(F.log("n") / width + F.col("shift")).alias("band"))
+    first = banded.groupBy("gram", "shift", "band").agg(F.min("doc_id").alias("first"))
+    return banded.join(first, ["gram", "shift", "band"]).where("doc_id <> first").select("doc_id", "first").distinct()
 
 
 def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
