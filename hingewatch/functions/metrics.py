@@ -23,7 +23,7 @@ def online_indicator(flag) -> Column:
 
 def count_where(cond: Column) -> Column:
     """Number of rows meeting ``cond``, 0 (never NULL) for an empty group."""
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.count_if(cond)
 
 
 def safe_percent(num, den) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time with an optional fraction of up to six digits;
 # a space may stand in for the 'T'.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c) -> Column:

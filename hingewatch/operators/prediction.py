@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hingewatch.functions import count_where
 
-TRAIN_END = dt.date(2026, 2, 21)
+TRAIN_START, TRAIN_END = dt.date(2026, 2, 1), dt.date(2026, 2, 21)
 SCORE_START, SCORE_END = dt.date(2026, 2, 22), dt.date(2026, 2, 28)
 
 
@@ -30,8 +30,9 @@ def _prior(days: int | None = None):
 
 
 def failure_risk_features(summary: DataFrame, health_days: DataFrame,
-                          dim_dev: DataFrame) -> DataFrame:
+                          dim_dev: DataFrame, fleet_rate: float) -> DataFrame:
     """Per device-day, features from that device's earlier days only.
+    ``fleet_rate``, the fleet's share of failed commands, smooths them.
 
     Prior failure share (smoothed towards a 7% prior for devices with few
     earlier commands),
@@ -71,7 +72,6 @@ def failure_risk_features(summary: DataFrame, health_days: DataFrame,
     attrs = dim_dev.select("device_id", "model", "device_type")
     # Pseudo-commands and prior failure share used to smooth sparse histories.
     smooth = 20.0
-    fleet_rate = 0.07
     out = (feats.join(latest_health, ["device_id", "date"], "left")
            .join(attrs, "device_id", "left")
            .select(
@@ -99,15 +99,17 @@ FEATURES = ["f_rate", "f_log_mean_events", "f_fail_day_share", "f_log_week_event
 
 
 def failure_risk_model(summary: DataFrame, health_days: DataFrame, dim_dev: DataFrame,
-                       train_end: dt.date = TRAIN_END, score_start: dt.date = SCORE_START,
-                       score_end: dt.date = SCORE_END) -> DataFrame:
+                       train_start: dt.date = TRAIN_START, train_end: dt.date = TRAIN_END,
+                       score_start: dt.date = SCORE_START, score_end: dt.date = SCORE_END) -> DataFrame:
     """Risk in [0, 1] of at least one failed command, for each device-day to score.
 
-    A logistic regression is trained on device-days up to ``train_end`` and
-    applied to the device-days from ``score_start`` to ``score_end``.
+    A logistic regression is trained on device-days from ``train_start`` to
+    ``train_end`` (nothing earlier is used) and applied to the device-days from ``score_start`` to ``score_end``.
     """
-    feats = failure_risk_features(summary, health_days, dim_dev)
     day = F.to_date("date")
+    summary, health_days = (t.where(day >= F.lit(train_start)) for t in (summary, health_days))
+    known = summary.where(day <= F.lit(train_end)).agg(F.sum("failures") / F.sum("total_events")).first()[0]
+    feats = failure_risk_features(summary, health_days, dim_dev, known or 0.0)
     train = feats.where(day <= F.lit(train_end))
     score = feats.where((day >= F.lit(score_start)) & (day <= F.lit(score_end)))
     pipe = Pipeline(stages=[
@@ -121,30 +123,34 @@ def failure_risk_model(summary: DataFrame, health_days: DataFrame, dim_dev: Data
                          vector_to_array("probability")[1].alias("risk"))
 
 
-def battery_level_forecast(health_days: DataFrame, train_end: dt.date = TRAIN_END,
-                           score_start: dt.date = SCORE_START, score_end: dt.date = SCORE_END,
-                           min_days: int = 5, fit_days: int = 14) -> DataFrame:
+def battery_level_forecast(health_days: DataFrame, train_start: dt.date = TRAIN_START,
+                           train_end: dt.date = TRAIN_END, score_start: dt.date = SCORE_START,
+                           score_end: dt.date = SCORE_END, min_days: int = 5,
+                           half_life_days: float = 4.0) -> DataFrame:
     """Forecast daily battery for the scoring days from earlier readings.
 
     Qualifying devices have ``min_days`` or more training days. Each gets a
-    least-squares line through its last ``fit_days`` training days (recent
-    days follow a replaced battery or a changed drain rate), extrapolated to
-    the days to score and clipped to 0..100. Rows are the device's days with
+    least-squares line through all its training days, extrapolated to the days
+    to score and clipped to 0..100. A day counts half as much as one
+    ``half_life_days`` later, as recent days follow a replaced battery or a
+    changed drain rate. Rows are the device's days with
     a reading in the scoring window.
     """
     pts = (health_days.where(F.col("device_id").isNotNull() & F.col("date").isNotNull()
                              & F.col("avg_battery_pct").isNotNull())
            .withColumn("x", F.datediff(F.to_date("date"), F.lit(train_end)).cast("double")))
     day = F.to_date("date")
-    train = pts.where(day <= F.lit(train_end))
+    train = pts.where((day >= F.lit(train_start)) & (day <= F.lit(train_end)))
     qualified = train.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") >= min_days).select("device_id")
-    recent = (train.withColumn("_r", F.row_number().over(
-        Window.partitionBy("device_id").orderBy(F.desc("date"))))
-              .where(F.col("_r") <= fit_days))
-    fit = (recent.groupBy("device_id")
-           .agg(F.coalesce(F.regr_slope("avg_battery_pct", "x"), F.lit(0.0)).alias("slope"),
-                F.avg("x").alias("mx"), F.avg("avg_battery_pct").alias("my")))
+    w, x, y = F.pow(F.lit(2.0), F.col("x") / half_life_days), F.col("x"), F.col("avg_battery_pct")
+    sums = train.groupBy("device_id").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"),
+        F.sum(w * x * x).alias("wxx"), F.sum(w * x * y).alias("wxy"))
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    slope = F.when(spread > 1e-9, (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy")) / spread).otherwise(0.0)
+    fit = sums.select("device_id", slope.alias("slope"), (F.col("wx") / F.col("w")).alias("mx"),
+                      (F.col("wy") / F.col("w")).alias("my"))
     targets = pts.where((day >= F.lit(score_start)) & (day <= F.lit(score_end)))
     pred = F.col("my") + F.col("slope") * (F.col("x") - F.col("mx"))
     return (targets.join(qualified, "device_id").join(fit, "device_id")

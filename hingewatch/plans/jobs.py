@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ def stream_device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     path = wh.mart(SUMMARY)
     try:
         return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
-    except Exception:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = spark.createDataFrame([], "device_id bigint, date timestamp_ntz, total_events bigint, "
                                           "opens bigint, closes bigint, failures bigint, "
                                           "avg_battery_pct double, avg_signal_strength_dbm double, "

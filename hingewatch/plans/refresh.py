@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ _RAW_DAY_COLUMN = {"raw_access_events": "created_at", "raw_device_health": "repo
 
 
 def read_raw(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return spark.read.parquet(wh.raw(name)).select(*schemas.RAW_SCHEMAS[name].fieldNames())
+    return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(wh.raw(name)).select(*schemas.RAW_SCHEMAS[name].fieldNames())
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
@@ -69,7 +70,7 @@ def load_raw_tables(spark: SparkSession, raw: RawTables, wh: Warehouse) -> None:
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if name in _RAW_DAY_COLUMN:
             table_reload(typed.withColumn(DAY, calendar_date(_RAW_DAY_COLUMN[name]))
-                         .sortWithinPartitions(DAY), wh.raw(name), (DAY,))
+                         .hint("rebalance", DAY), wh.raw(name), (DAY,))
         else:
             table_ensure(spark, wh.raw(name), schema)
             table_reload(typed, wh.raw(name))
@@ -98,7 +99,7 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")
     dim_hh = read_mart(spark, wh, "dim_household")
     fact = facts.fct_access_events(events, dim_dev, dim_hh)
-    table_reload(fact.withColumn(DAY, calendar_date("event_ts")).sortWithinPartitions(DAY),
+    table_reload(fact.withColumn(DAY, calendar_date("event_ts")).hint("rebalance", DAY),
                  wh.mart("fct_access_events"), (DAY,))
     write_all_partials(spark, wh, events, health)
     mult = dimensions.fact_multiplicity(dim_dev, dim_hh)
@@ -131,17 +132,19 @@ def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, he
         streamed = facts.daily_partials(s_ev, s_hl, extra_keys=["batch_id"])
         parts = parts.unionByName(streamed.withColumn("source", _stream_source(F.col("batch_id")))
                                   .drop("batch_id"))
-    # Sorting inside each task (not repartitioning by day) keeps a busy day
-    # spread over all writers while each writer has one file open at a time.
-    table_reload(parts.withColumn(DAY, F.to_date("date")).sortWithinPartitions(DAY, "source"),
+    # Rebalancing gathers each day in few files and still splits a busy one.
+    table_reload(parts.withColumn(DAY, F.to_date("date")).hint("rebalance", DAY, "source"),
                  wh.mart("daily_partials"), (DAY, "source"))
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:
+    """Whether there is anything at ``path``. Any other fault is an error."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
         return True
-    except Exception:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

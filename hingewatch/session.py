@@ -62,6 +62,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     root = shared_root(spark)
     path = f"{root}/hingewatch/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
+    if _is_local(spark) and path.startswith(("/", "file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

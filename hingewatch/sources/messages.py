@@ -19,9 +19,11 @@ from hingewatch.functions import iso_micros
 @dataclass(frozen=True)
 class FlushPolicy:
     """When a micro-batch is cut: after ``min_rows`` messages, or when rows
-    are waiting and ``max_wait`` has passed since the last batch."""
+    are waiting and ``max_wait`` has passed since the last batch. A backlog is
+    taken ``max_rows`` messages at a time."""
 
     min_rows: int = 100
+    max_rows: int = 1_000_000
     max_wait: str = "5 seconds"
 
 
@@ -35,6 +37,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str,
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", starting_offsets)
               .option("minOffsetsPerTrigger", str(policy.min_rows))
+              .option("maxOffsetsPerTrigger", str(policy.max_rows))
               .option("maxTriggerDelay", policy.max_wait.replace(" seconds", "s")))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
@@ -57,8 +60,16 @@ def recorded_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 
 
 def table_stream(spark: SparkSession, root: str, name: str = "device_messages") -> DataFrame:
-    """Stream a recorded topic table stored as ``<root>/<name>.parquet``."""
-    return recorded_stream(spark, root.rstrip("/"), file_glob=f"{name}.parquet")
+    """Stream a recorded topic table stored as ``<root>/<name>.parquet``.
+
+    The table is one file or a folder of part files. Spark streams folders only,
+    so a single file is picked out of the folder that holds it.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schemas.DEVICE_MESSAGES).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return recorded_stream(spark, root.rstrip("/"), file_glob=f"{name}.parquet")
+    return recorded_stream(spark, path)
 
 
 def keyed_messages(events: DataFrame) -> DataFrame:

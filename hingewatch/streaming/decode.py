@@ -26,9 +26,10 @@ HEALTH_REQUIRED = ("device_id", "reported_at", "battery_pct", "signal_strength_d
 EVENT_DEFAULTS = {"user_id": 1, "lat": 0.0, "lon": 0.0}
 LINEAGE_COLUMNS = ("msg_topic", "msg_partition", "msg_offset", "msg_timestamp")
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _JSON_MAP = T.MapType(T.StringType(), T.StringType())
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _has(key: str) -> Column:
@@ -78,10 +79,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    # from_json reads the first object and ignores what follows it; a value
-    # must be exactly one object, so it has to end where the object ends.
-    one_object = text.rlike(r"(?s)^\s*\{.*\}\s*$")
-    obj = F.when(utf8 & one_object, F.from_json(text, _JSON_MAP))
+    # from_json reads the first object and ignores what follows it. In an array
+    # with the value's hash behind it, the hash comes second only if the value is
+    # exactly one JSON value.
+    mark = F.md5("value")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == mark)
+    obj = F.when(utf8 & one_object, F.from_json(text, _JSON_MAP, _STRICT))
     topic = F.col("topic")
     base = messages.select("topic", "partition", "offset", "timestamp", "value",
                            utf8.alias("_utf8"), obj.alias("_obj"))
