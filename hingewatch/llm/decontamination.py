@@ -134,8 +134,10 @@ def _scan(known, text_at: int):
     return scan
 
 
-def cut_passages(text: str, hits: list) -> str:
+def cut_passages(text: str | None, hits: list) -> str | None:
     """``text`` without the given ranges of words and what stands between them."""
+    if not len(hits):
+        return text
     data = text.encode()
     places = [m.span() for m in WORD.finditer(data)]
     out, at = [], 0

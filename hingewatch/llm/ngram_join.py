@@ -139,9 +139,13 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
         sign, "doc_id long, n long, digest binary, prefix array<long>, bits binary")
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, component): linked documents always share a component."""
-    grams = sets.select("doc_id", "n", F.explode("prefix").alias("gram"))
+def _clusters(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """(id, component) for the first documents of each class: linked ones always
+    share a component. N-grams are compared by 48 bits here, as a chance match
+    only costs a comparison."""
+    grams = (sets.select("doc_id", "n", "prefix").join(firsts.select("doc_id"), "doc_id", "left_semi")
+             .select("doc_id", "n", F.explode("prefix").alias("gram"))
+             .withColumn("gram", F.shiftrightunsigned("gram", 16)))
     counts = grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
     shared = written(grams.join(counts.hint("merge"), "gram"), "ngram-prefixes")
     few = shared.where(F.col("times") <= PAIRED_DOCUMENTS)
@@ -264,12 +268,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     """
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("data"))
     signed = written(_signatures(texts, width, percent), "ngram-sets")
-    usable = signed.where("n > 0 and doc_id is not null")
-    sets = written(usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "prefix", "bits")).alias("s"))
-                   .select("digest", "s.*"), "ngram-classes")
-    links = _links(texts, sets, _clusters(sets, percent), width, percent)
+    sets = signed.where("n > 0 and doc_id is not null")
+    firsts = written(sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "ngram-classes")
+    links = _links(texts, sets, _clusters(sets, firsts, percent), width, percent)
     groups = connected_components(links, "ngram-groups")
-    classes = (sets.select("digest", F.col("doc_id").alias("id")).join(groups, "id", "left")
+    classes = (firsts.select("digest", F.col("doc_id").alias("id")).join(groups, "id", "left")
                .select("digest", F.coalesce("component", "id").alias("component")))
     return (signed.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("digest")).alias("digest"))
             .join(classes, "digest", "left")

@@ -63,7 +63,8 @@ def secret_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars_per_token: float = 1.9) -> DataFrame:
+def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars_per_token: float = 1.9,
+                 mark: str | None = None) -> DataFrame:
     """``documents`` with a column secrets: spans (start, end, kind) of every
     secret in the whole text, in code points, end exclusive.
 
@@ -71,7 +72,8 @@ def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars
     cloud access key), hex (32 or more hex digits), and random: other strings of
     20 or more characters with fewer than ``chars_per_token`` characters for
     each token, unless they are UUIDs or digests. A null text has none. An
-    existing column named secrets is replaced.
+    existing column named secrets is replaced. With ``mark``, the text returned
+    has it in place of each secret.
 
     ``vocabulary_path`` defaults to byte_bpe_50k.tiktoken in $TOKENIZER_DIR.
     """
@@ -86,7 +88,11 @@ def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars
         for batch in batches:
             found = [[dict(zip(("start", "end", "kind"), s)) for s in
                       secret_spans(text.as_py() or "", encoding, chars_per_token)] for text in batch.column(text_at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, spans_type)], [*columns, "secrets"])
+            out = [*batch.columns, pa.array(found, spans_type)]
+            if mark is not None:
+                texts = zip(batch.column(text_at).to_pylist(), found)
+                out[text_at] = pa.array([blank(t, s, mark) if s else t for t, s in texts], batch.column(text_at).type)
+            yield pa.RecordBatch.from_arrays(out, [*columns, "secrets"])
 
     schema = rows.withColumn("secrets", F.expr("cast(null as array<struct<start: int, end: int, kind: string>>)")).schema
     return rows.mapInArrow(scan, schema)
@@ -104,10 +110,8 @@ def blank(text: str, spans: list, mark: str) -> str:
 def blank_secrets(documents: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
     """``documents`` with ``mark`` in place of every secret. No row is dropped
     and other texts stay as they are; n_chars, if there is one, follows."""
-    found = find_secrets(documents, **options)
+    new = find_secrets(documents, mark=mark, **options)
     hit = F.size("secrets") > 0
-    cut = F.udf(lambda text, spans: blank(text, spans, mark), "string", useArrow=True)
-    new = found.withColumn("text", F.when(hit, cut("text", "secrets")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
         new = new.withColumn("n_chars", F.when(hit, length).otherwise(F.col("n_chars")))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 LETTERS = "a-zß-öø-ÿ"
 PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9 \\t-\\r]+")
 UNUSUAL = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
-PIECES_KEPT = 1_000_000
+PIECES_KEPT = 600_000
 
 
 def little_endian(ids: list[int]) -> bytes:
