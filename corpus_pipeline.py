@@ -22,8 +22,7 @@ LEAST_QUALITY = 0.3
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It learns from all labels."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where(f"quality_score >= {LEAST_QUALITY}").select(*docs.columns)
 
 

@@ -95,17 +95,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarr
     return weights
 
 
-def fit_quality_model(labelled: DataFrame) -> QualityModel:
-    """Fit on ``labelled`` (text, quality 0 or 1): about SAMPLE_ROWS rows of each
-    label, chosen by a hash of the text. Half of them build the dictionaries and
-    the other half set the curve. Rows with a null text or label aren't used.
-    Without rows of both labels, every text gets the share of label 1, or 0.5."""
-    rows = labelled.where("text is not null and text <> '' and quality in (0, 1)").select(
-        F.col("quality").cast("int"), F.col("text").cast("binary").alias("data"), F.xxhash64("text").alias("h"))
-    counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+def fit_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on ``documents`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1)
+    covers: about SAMPLE_ROWS of each label, chosen by a hash of the doc_id. Half
+    of them build the dictionaries and the other half set the curve. Only this
+    small sample of the labels goes to the documents, which stay where they are.
+    Null or empty texts and null labels aren't used. Without texts of both
+    labels, every text gets the share of label 1, or 0.5 without labels."""
+    known_labels = labels.where("doc_id is not null and quality in (0, 1)").select(
+        "doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("h"))
+    counts = {r.quality: r["count"] for r in known_labels.groupBy("quality").count().collect()}
     bad, good = (min(1.0, SAMPLE_ROWS / max(1, counts.get(label, 0))) for label in (0, 1))
     share = F.when(F.col("quality") == 1, good).otherwise(bad)
-    sample = rows.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000)
+    chosen = known_labels.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000)
+    texts = documents.where("text <> ''").select("doc_id", F.col("text").cast("binary").alias("data"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("quality", "data", "h")
     first = F.pmod(F.shiftright("h", 32), F.lit(2)) == 0
 
     def some_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents, learned from four fifths of the labels."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality_score.fit_quality_model(documents.join(labels, "doc_id").where(id_remainder(5) != 0))
+    model = quality_score.fit_quality_model(documents, labels.where(id_remainder(5) != 0))
     score = F.col("quality_score")
     return quality_score.score_quality(documents, model).select(
         "doc_id", (id_remainder(5) == 0).alias("held_out"), score.alias("score"),

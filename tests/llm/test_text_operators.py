@@ -131,9 +131,9 @@ def test_quality_and_language_on_held_out_rows(spark):
     rows += [(400, None, "en", 1), (401, "", None, None), (402, "12 34", "de", 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     learn, test = table.where("doc_id % 5 > 0"), table.where("doc_id % 5 = 0 and doc_id < 400")
-    scored = quality_score.score_quality(test, quality_score.fit_quality_model(learn)).collect()
+    scored = quality_score.score_quality(test, quality_score.fit_quality_model(learn, learn)).collect()
     assert sum((r.quality_score >= 0.5) == r.quality for r in scored) > 0.95 * len(scored)
-    nothing = quality_score.score_quality(table, quality_score.fit_quality_model(learn.limit(0)))
+    nothing = quality_score.score_quality(table, quality_score.fit_quality_model(learn, learn.limit(0)))
     assert {r.quality_score for r in nothing.collect()} == {0.5}
     model = language_spans.fit_language_model(learn)
     named = language_spans.identify_languages(test, model).collect()
