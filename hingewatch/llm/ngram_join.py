@@ -179,7 +179,8 @@ def _stars(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all documents of a tile that its links connect."""
+    """Each document of a tile that links connect to others, tied to the smallest
+    id among them. Such stars join across tiles in few steps, unlike chains."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     n = np.array([len(s) for s in sets])
@@ -201,7 +202,12 @@ def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tup
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * both >= percent * (n[i] + n[j] - both):
                 root[root == root[j]] = root[i]
-                yield ids[i], ids[j]
+    first: dict[int, int] = {}
+    for at, doc_id in zip(root.tolist(), ids):
+        first[at] = min(doc_id, first.get(at, doc_id))
+    for at, doc_id in zip(root.tolist(), ids):
+        if doc_id != first[at]:
+            yield first[at], doc_id
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
