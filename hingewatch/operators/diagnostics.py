@@ -105,13 +105,3 @@ def null_field_counts(tables: dict[str, DataFrame]) -> DataFrame:
                                  stacked.alias("column_name", "nulls"))
                      .select("table_name", "column_name", "rows", "nulls"))
     return reduce(DataFrame.unionByName, parts)
-
-
-def raw_row_counts(events_parts: list[DataFrame], health_parts: list[DataFrame]) -> DataFrame:
-    """Landed raw events and health reports across all landing sources."""
-    ev = reduce(lambda a, b: a + b, [F.lit(0)] + [p.agg(F.count(F.lit(1))).scalar()
-                                                   for p in events_parts])
-    hl = reduce(lambda a, b: a + b, [F.lit(0)] + [p.agg(F.count(F.lit(1))).scalar()
-                                                   for p in health_parts])
-    spark = events_parts[0].sparkSession
-    return spark.range(1).select(ev.cast("bigint").alias("events"), hl.cast("bigint").alias("health"))

@@ -234,12 +234,15 @@ def failure_rate_by_firmware_asof(raw_events: DataFrame, history: DataFrame) ->
             .withColumn("failure_rate", safe_percent("failures", "total_events")))
 
 
-def trigger_failure_rates(events: DataFrame) -> DataFrame:
+def trigger_failure_rates(raw_events: DataFrame, dim_dev: DataFrame) -> DataFrame:
     """Failure rate per trigger source and device type: do app, keypad or
-    scheduled commands fail more often, and on which kind of device?"""
-    present = events.where(F.col("trigger_source").isNotNull() & F.col("device_type").isNotNull())
-    return (present.groupBy("trigger_source", "device_type")
-            .agg(failed_count(present).alias("failures"), row_count(present).alias("total_events"))
+    scheduled commands fail more often, and on which kind of device? Each event
+    counts once, however often its household is listed."""
+    counts = (raw_events.where(F.col("trigger_source").isNotNull()).groupBy("device_id", "trigger_source")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("event_type") == "command_failed").alias("_f")))
+    kinds = dim_dev.where(F.col("device_type").isNotNull()).select("device_id", "device_type")
+    return (counts.join(kinds, "device_id").groupBy("trigger_source", "device_type")
+            .agg(F.sum("_f").alias("failures"), F.sum("_n").alias("total_events"))
             .withColumn("failure_rate", safe_percent("failures", "total_events")))
 
 

@@ -30,16 +30,8 @@ def daily_wide(summary: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame) -> Dat
             .select(*DAILY_WIDE_COLUMNS))
 
 
-def events_wide(fact: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame) -> DataFrame:
-    """Event-fact rows with device attributes, region and calendar day."""
-    ev = fact.select("event_id", "device_id", "event_ts", "event_type", "trigger_source")
-    return (ev.join(known_device_profile(dim_dev, dim_hh), "device_id", "inner")
-            .withColumn("event_date", F.to_date("event_ts"))
-            .select(*EVENTS_WIDE_COLUMNS))
-
-
 def events_wide_from_raw(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame) -> DataFrame:
-    """``events_wide`` without materialising the event fact first.
+    """Event-fact rows with device attributes, region and calendar day, straight from raw events.
 
     The fact repeats each event once per household listing and the wide join
     repeats it again, so the dimensions are first joined into one table with

@@ -1,7 +1,8 @@
 """Named queries over a warehouse folder of raw tables.
 
 Each function takes a session and the folder holding the raw tables and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a lazy DataFrame; nothing runs until the caller acts on it, except
+that the quality report is written first and the models are fitted first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hingewatch.operators import dashboard, diagnostics, dimensions, insights, prediction, quality
 from hingewatch.operators.filters import Filters, apply_filters
 from hingewatch.plans.models import models
+from hingewatch.session import new_run_dir
 from hingewatch.sources.tables import load_raw
 
 # Saved dashboard selections used by the filtered reports.
@@ -139,7 +141,9 @@ def daily_sorted(spark: SparkSession, root: str) -> DataFrame:
 # Quality and completeness ------------------------------------------------------
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(models(spark, root).quality_inputs())
+    """Run the declared checks; store and return their report (see ``store_report``)."""
+    report = quality.quality_report(models(spark, root).quality_inputs())
+    return quality.store_report(report, new_run_dir(spark, "quality-report"))
 
 
 def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +268,8 @@ def device_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trigger_failure_rates(spark: SparkSession, root: str) -> DataFrame:
-    return insights.trigger_failure_rates(models(spark, root).events_wide_counts("trigger_source"))
+    m = models(spark, root)
+    return insights.trigger_failure_rates(m.raw.events, m.dim_device)
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ lost executor recompute only from stored files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ class Warehouse:
     def quality_report(self) -> str:
         return f"{self.root}/marts/quality_report"
 
+    @property
+    def unread_cells(self) -> str:
+        return f"{self.root}/raw/unread_cells"
+
     @property
     def landing(self) -> ingest.Landing:
         return ingest.Landing(f"{self.root}/stream")
@@ -386,10 +391,11 @@ def load_raw_csv(spark: SparkSession, folders: dict[str, str], wh: Warehouse) ->
     """Load headered CSV landing folders into the warehouse's typed raw tables.
 
     ``folders`` maps each raw table name to its CSV folder. Columns bind by
-    header name and every table is replaced, so reruns never duplicate.
-    Returns the row count of each loaded table.
+    header name and every table is replaced, so reruns never duplicate. Cells
+    that don't convert are loaded as NULL and counted in the warehouse's table
+    ``unread_cells``. Returns the row count of each loaded table.
     """
-    from hingewatch.sources.csv import csv_ingest
+    from hingewatch.sources.csv import csv_ingest, unread_cells
 
     configure(spark)
     frames = {name: csv_ingest(spark, path, schemas.RAW_SCHEMAS[name]) for name, path in folders.items()}
@@ -397,7 +403,10 @@ def load_raw_csv(spark: SparkSession, folders: dict[str, str], wh: Warehouse) ->
                                      devices=frames["raw_devices"],
                                      events=frames["raw_access_events"],
                                      health=frames["raw_device_health"]), wh)
-    parts = [read_raw(spark, wh, name).agg(F.count(F.lit(1)).alias("row_count"))
+    unread = [unread_cells(spark, path, schemas.RAW_SCHEMAS[name]).select(F.lit(name).alias("table_name"), "*")
+              for name, path in folders.items()]
+    table_reload(reduce(DataFrame.unionByName, unread), wh.unread_cells)
+    parts =[read_raw(spark, wh, name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in folders]
     out = parts[0]
     for p in parts[1:]:

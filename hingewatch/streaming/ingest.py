@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +120,9 @@ def ensure_landing(spark: SparkSession, landing: Landing) -> None:
                                 (landing.metrics, METRICS_SCHEMA, ("batch_id",))):
         try:
             spark.read.schema(schema).parquet(path).limit(0).collect()
-        except Exception:
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
 
 
