@@ -19,6 +19,13 @@ def _to_least(pairs: DataFrame, keep: str) -> DataFrame:
     return pairs.join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every id either has one smaller neighbour or only larger ones."""
+    ends = links.select(F.stack(F.lit(2), "u", F.lit(1), "v", F.lit(0)).alias("id", "below"))
+    return ends.groupBy("id").agg(F.sum("below").alias("n"), F.min("below").alias("least")).where(
+        "n > 1 or (n = 1 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """(id, component) for every id in the first two columns of ``edges``;
     component is the smallest id reachable. Edges with a null end or from an
@@ -31,12 +38,7 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     a, b = (F.col(c) for c in edges.columns[:2])
     links = written(
         edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct(), job)
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state[0] == 0 or state == before:
-            break
-        before = state
+    while not _only_stars(links):
         both = links.union(links.select("v", "u"))
         large = _to_least(both, "v > u").where("u <> v").distinct()
         roots = large.groupBy("u").agg(F.min("v").alias("m"))
