@@ -24,15 +24,16 @@ FCT_ACCESS_EVENTS_COLUMNS = (
 )
 
 
-def fct_access_events(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame) -> DataFrame:
+def fct_access_events(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame, *more: str) -> DataFrame:
     """Every raw event with its device's current attributes and its household's.
 
     Events of unknown devices or households stay, with NULL attributes; a
-    household listed k times yields k rows per event.
+    household listed k times yields k rows per event. Columns ``more`` of the
+    events are kept.
     """
-    ev = stg_access_events(raw_events)
+    ev = stg_access_events(raw_events, *more)
     profile = device_profile(dim_dev, dim_hh, "left").drop("installed_date")
-    return ev.join(profile, "device_id", "left").select(*FCT_ACCESS_EVENTS_COLUMNS)
+    return ev.join(profile, "device_id", "left").select(*FCT_ACCESS_EVENTS_COLUMNS, *more)
 
 
 def count_daily_events(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hingewatch.functions import nan_to_null
 
 
-def stg_access_events(raw_events: DataFrame) -> DataFrame:
-    """Raw events with ``created_at`` renamed to ``event_ts``."""
+def stg_access_events(raw_events: DataFrame, *more: str) -> DataFrame:
+    """Raw events with ``created_at`` renamed to ``event_ts``, and columns ``more`` as they are."""
     return raw_events.select(
         F.col("event_id").cast("string").alias("event_id"),
         F.col("device_id").cast("bigint").alias("device_id"),
@@ -22,7 +22,7 @@ def stg_access_events(raw_events: DataFrame) -> DataFrame:
         F.col("trigger_source").cast("string").alias("trigger_source"),
         F.col("created_at").cast("timestamp_ntz").alias("event_ts"),
         F.col("lat").cast("double").alias("lat"),
-        F.col("lon").cast("double").alias("lon"),
+        F.col("lon").cast("double").alias("lon"), *more,
     )
 
 

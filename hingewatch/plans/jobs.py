@@ -37,12 +37,27 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
 
 
-def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+def _streamed_warehouse(spark: SparkSession, root: str) -> refresh.Warehouse:
     """Full refresh of the batch tables, then the topics applied incrementally."""
     wh = _warehouse(spark, "incremental-refresh")
     refresh.full_refresh(spark, load_raw(spark, root), wh, fail_on_violations=False)
     refresh.stream_refresh(spark, table_stream(spark, root), wh)
-    return refresh.read_mart(spark, wh, SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
+    return wh
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The device-day summary after the topics were applied incrementally."""
+    return refresh.read_mart(spark, _streamed_warehouse(spark, root), SUMMARY).select(*schemas.DAILY_SUMMARY_COLUMNS)
+
+
+def incremental_event_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The event fact after the topics were applied incrementally."""
+    return refresh.read_mart(spark, _streamed_warehouse(spark, root), "fct_access_events")
+
+
+def incremental_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report after the topics were applied incrementally."""
+    return spark.read.parquet(_streamed_warehouse(spark, root).quality_report)
 
 
 def stream_device_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from hingewatch.session import configure
 from hingewatch.sources.csv import table_ensure, table_reload
 from hingewatch.sources.tables import RawTables
 from hingewatch.streaming import ingest
+from hingewatch.streaming.reports import union_raw_events
 
 DAY = "day"  # partition column of day-partitioned tables
 
@@ -42,7 +43,11 @@ class Warehouse:
 
     @property
     def quality_report(self) -> str:
-        return f"{self.root}/marts/quality_report"
+        return f"{self.quality}/report"
+
+    @property
+    def quality(self) -> str:
+        return f"{self.root}/marts/quality"
 
     @property
     def unread_cells(self) -> str:
@@ -62,8 +67,15 @@ def read_raw(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    df = spark.read.parquet(wh.mart(name))
-    return df.drop(DAY) if DAY in df.columns else df
+    return spark.read.parquet(wh.mart(name)).drop(DAY, "source")
+
+
+def read_all_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Raw events of the batch tables and of the stream."""
+    events = read_raw(spark, wh, "raw_access_events")
+    if _exists(spark, wh.landing.events, ingest.EVENTS_SCHEMA):
+        events = union_raw_events(events, ingest.landed_events(spark, wh.landing))
+    return events
 
 
 def load_raw_tables(spark: SparkSession, raw: RawTables, wh: Warehouse) -> None:
@@ -94,7 +106,7 @@ class RefreshResult:
 
 
 def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """Rebuild dimensions, event fact and daily summary from the raw tables."""
+    """Rebuild dimensions, event fact and daily summary from the raw tables and landed stream rows."""
     households = read_raw(spark, wh, "raw_households")
     devices = read_raw(spark, wh, "raw_devices")
     events = read_raw(spark, wh, "raw_access_events")
@@ -103,9 +115,13 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     table_reload(dimensions.dim_device_with_time(devices), wh.mart("dim_device"))
     dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")
     dim_hh = read_mart(spark, wh, "dim_household")
-    fact = facts.fct_access_events(events, dim_dev, dim_hh)
-    table_reload(fact.withColumn(DAY, calendar_date("event_ts")).hint("rebalance", DAY),
-                 wh.mart("fct_access_events"), (DAY,))
+    sourced = events.withColumn("source", F.lit(BATCH_SOURCE))
+    if _exists(spark, wh.landing.events, ingest.EVENTS_SCHEMA):
+        landed = spark.read.schema(ingest.EVENTS_SCHEMA).parquet(wh.landing.events)
+        sourced = sourced.unionByName(landed.select(*events.columns, _stream_source(F.col("batch_id")).alias("source")))
+    fact = facts.fct_access_events(sourced, dim_dev, dim_hh, "source")
+    table_reload(fact.withColumn(DAY, calendar_date("event_ts")).hint("rebalance", DAY, "source"),
+                 wh.mart("fct_access_events"), (DAY, "source"))
     write_all_partials(spark, wh, events, health)
     mult = dimensions.fact_multiplicity(dim_dev, dim_hh)
     summary = facts.summary_from_partials(read_partials(spark, wh), mult)
@@ -157,62 +173,17 @@ def read_partials(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(wh.mart("daily_partials"))
 
 
-SUMMARY_MODEL = "fct_device_daily_summary"
-
-
-def summary_checks_by_day(summary: DataFrame, dim_dev: DataFrame) -> DataFrame:
-    """Violations of the summary's row-level checks, per calendar day.
-
-    Rows are first reduced to (day, device) with their count, so the
-    relationship check's anti-join moves distinct devices per day.
-    """
-    per = (summary.groupBy(F.to_date("date").alias(DAY), "device_id")
-           .agg(F.count(F.lit(1)).alias("_rows"),
-                F.sum(F.when(F.col("date").isNull(), 1).otherwise(0)).alias("_null_date")))
-    known = dim_dev.select(F.col("device_id").alias("_known")).where(F.col("_known").isNotNull())
-    flagged = (per.join(known, F.col("device_id") == F.col("_known"), "left")
-               .groupBy(DAY)
-               .agg(F.sum(F.when(F.col("device_id").isNull(), F.col("_rows")).otherwise(0))
-                    .alias("device_id|not_null"),
-                    F.sum(F.when(F.col("device_id").isNotNull() & F.col("_known").isNull(),
-                                 F.col("_rows")).otherwise(0)).alias("device_id|relationships"),
-                    F.sum("_null_date").alias("date|not_null")))
-    stacked = F.stack(F.lit(3),
-                      F.lit("device_id"), F.lit("not_null"), F.col("`device_id|not_null`"),
-                      F.lit("device_id"), F.lit("relationships"), F.col("`device_id|relationships`"),
-                      F.lit("date"), F.lit("not_null"), F.col("`date|not_null`"))
-    return flagged.select(DAY, stacked.alias("column_name", "check_name", "failures")).select(
-        "column_name", "check_name", F.col("failures").cast("bigint").alias("failures"), DAY)
-
-
-def write_summary_checks(spark: SparkSession, wh: Warehouse, summary: DataFrame, dim_dev: DataFrame,
-                         days: list | None = None) -> None:
-    """Store per-day summary check counts (all days, or only ``days``)."""
-    rows = summary if days is None else summary.where(_day_filter(DAY, days))
-    out = summary_checks_by_day(rows, dim_dev)
-    w = out.write.mode("overwrite").partitionBy(DAY)
-    if days is not None:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(wh.mart("summary_checks_by_day"))
-
-
-def read_summary_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.parquet(wh.mart("summary_checks_by_day"))
-
-
 def run_quality_checks(spark: SparkSession, wh: Warehouse) -> int:
-    """Evaluate the declared checks on the published tables; store the report."""
+    """Evaluate the declared checks on the published tables. Store the report and
+    its outcome, and return how many checks failed."""
     models = {
-        "stg_access_events": read_raw(spark, wh, "raw_access_events"),
+        "stg_access_events": read_all_events(spark, wh),
         "dim_device": read_mart(spark, wh, "dim_device"),
         "dim_household": read_mart(spark, wh, "dim_household"),
         "fct_access_events": read_mart(spark, wh, "fct_access_events"),
         "fct_device_daily_summary": read_mart(spark, wh, "fct_device_daily_summary"),
     }
-    table_reload(quality.quality_report(models), wh.quality_report)
-    write_summary_checks(spark, wh, spark.read.parquet(wh.mart(SUMMARY_MODEL)),
-                         models["dim_device"])
-    report = spark.read.parquet(wh.quality_report)
+    report = quality.store_report(quality.quality_report(models), wh.quality)
     return report.where(~F.col("passed")).count()
 
 
@@ -244,9 +215,10 @@ def _day_filter(col: str, days: list) -> F.Column:
 
 
 class IncrementalRefresh:
-    """Bring the daily summary up to date as streamed rows land.
+    """Bring the event fact and the daily summary up to date as streamed rows land.
 
-    Each landed micro-batch stores its own device-day partials (additive
+    Each landed micro-batch adds its events to the fact, in partitions of its
+    own. It also stores its own device-day partials (additive
     sums) under its batch id, then the calendar days it touches in either
     topic are recomputed from all partials of those days, and only those day
     partitions of the summary are replaced. The cost follows the touched
@@ -254,7 +226,8 @@ class IncrementalRefresh:
     everything stored for it, late rows of any age are counted, a health-only
     day stays absent, and replaying a batch (which overwrites its own
     partials) gives the same table. Dimensions come from the batch tables; a
-    dimension change needs a full refresh, which also compacts the partials.
+    dimension change needs a full refresh. With ``recheck``, all quality checks
+    run over the published tables after each batch.
     """
 
     def __init__(self, spark: SparkSession, wh: Warehouse, recheck: bool = True,
@@ -274,6 +247,17 @@ class IncrementalRefresh:
         hl = decode.accepted_health(decoded).select(calendar_date("reported_at").alias("d"))
         return [r["d"] for r in ev.unionByName(hl).distinct().collect()]
 
+    def add_events(self, decoded: DataFrame, batch_id: int) -> None:
+        """Add this batch's events to the published fact."""
+        from hingewatch.streaming import decode
+
+        dim_dev = read_mart(self.spark, self.wh, "dim_device").drop("installed_at")
+        dim_hh = read_mart(self.spark, self.wh, "dim_household")
+        fact = facts.fct_access_events(decode.accepted_events(decoded), dim_dev, dim_hh)
+        (fact.withColumn(DAY, calendar_date("event_ts")).withColumn("source", _stream_source(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY, "source").parquet(self.wh.mart("fct_access_events")))
+
     def write_batch_partials(self, decoded: DataFrame, batch_id: int) -> None:
         """Store this batch's device-day partials under its own batch id."""
         from hingewatch.streaming import decode
@@ -301,57 +285,38 @@ class IncrementalRefresh:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY).parquet(wh.mart("fct_device_daily_summary")))
 
-    def recheck_summary(self, days: list) -> None:
-        """Recount the summary's checks for ``days`` and update the report.
-
-        The summary's checks count violating rows, which add up across days,
-        so per-day counts are kept and only the touched days are recounted.
-        """
-        spark, wh = self.spark, self.wh
-        summary = spark.read.parquet(wh.mart(SUMMARY_MODEL))
-        dim_dev = read_mart(spark, wh, "dim_device")
-        write_summary_checks(spark, wh, summary, dim_dev, days)
-        totals = {(r.column_name, r.check_name): r.failures for r in
-                  read_summary_checks(spark, wh).groupBy("column_name", "check_name")
-                  .agg(F.sum("failures").cast("bigint").alias("failures")).collect()}
-        rows = []
-        for r in spark.read.parquet(wh.quality_report).collect():
-            failures = r.failures
-            if r.model == SUMMARY_MODEL:
-                failures = totals.get((r.column_name, r.check_name), 0)
-            rows.append((r.model, r.column_name, r.check_name, failures, failures == 0))
-        report = spark.createDataFrame(rows, "model string, column_name string, check_name string, "
-                                             "failures bigint, passed boolean")
-        report.write.mode("overwrite").parquet(wh.quality_report)
-
     def __call__(self, spark: SparkSession, batch_id: int, decoded: DataFrame) -> None:
-        self.write_batch_partials(decoded, batch_id)
         days = self.touched_days(decoded)
+        if not days:
+            return
+        if self.with_batch:
+            self.add_events(decoded, batch_id)
+        self.write_batch_partials(decoded, batch_id)
         self.refresh_days(days)
-        if self.recheck and days:
-            self.recheck_summary(days)
+        if self.recheck:
+            run_quality_checks(spark, self.wh)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Land one batch of messages and refresh; replaying a batch id is harmless."""
-        from hingewatch.streaming import decode
-
-        decoded = decode.decode_messages(messages).persist()
-        try:
-            if not self._landing_ready:
-                ingest.ensure_landing(self.spark, self.wh.landing)
-                self._landing_ready = True
-            ingest.land_batch(decoded, batch_id, self.wh.landing)
-            self(self.spark, batch_id, decoded)
-        finally:
-            decoded.unpersist()
+        if not self._landing_ready:
+            ingest.ensure_landing(self.spark, self.wh.landing)
+            self._landing_ready = True
+        ingest.apply_batch(messages, batch_id, self.wh.landing, self)
 
 
 def stream_refresh(spark: SparkSession, messages: DataFrame, wh: Warehouse, available_now: bool = True,
                    with_batch: bool = True):
-    """Run the topic ingest with an incremental summary refresh after every batch."""
-    refresher = IncrementalRefresh(spark, wh, with_batch=with_batch)
+    """Run the topic ingest with an incremental refresh after every batch.
+
+    With ``available_now`` the quality checks run once, after the last batch,
+    and their outcome is stored with the report. Otherwise they run after each
+    batch, and the running query is returned.
+    """
+    refresher = IncrementalRefresh(spark, wh, recheck=not available_now, with_batch=with_batch)
     if available_now:
         ingest.run_ingest(messages, wh.landing, after_batch=refresher)
+        if with_batch:
+            run_quality_checks(spark, wh)
         return None
     return ingest.start_ingest(messages, wh.landing, processing_time="5 seconds",
                                after_batch=refresher)

@@ -10,7 +10,8 @@ routed by topic and written as four tables under the landing folder:
 
 Every write replaces exactly the partitions of its own batch id, so a batch
 replayed after a failure overwrites its earlier attempt instead of adding to
-it; together with the checkpoint this lands each message exactly once.
+it. Messages that another batch has landed are left out. So each message, known
+by topic, partition and offset, lands exactly once.
 """
 
 from __future__ import annotations
@@ -92,6 +93,50 @@ def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
+MESSAGE_KEY = ["topic", "partition", "offset"]
+
+
+def first_deliveries(decoded: DataFrame, batch_id: int, landing: Landing) -> DataFrame:
+    """``decoded`` with each message once and without those that other batches landed.
+
+    Offsets normally rise from batch to batch. Landed rows are only read for
+    batches whose offset ranges overlap those of ``decoded``.
+    """
+    spark = decoded.sparkSession
+    spans = decoded.groupBy("topic", "partition").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high"),
+        (F.count("offset") > F.count_distinct("offset")).alias("repeated")).collect()
+    if not spans:
+        return decoded
+    if any(s.repeated for s in spans):
+        decoded = decoded.dropDuplicates(MESSAGE_KEY)
+    ranges = spark.createDataFrame(spans, "topic string, partition int, low long, high long, repeated boolean")
+    others = [r.batch_id for r in landed_metrics(spark, landing).where(F.col("batch_id") != batch_id)
+              .join(ranges, ["topic", "partition"]).where("first_offset <= high and last_offset >= low")
+              .select("batch_id").distinct().collect()]
+    if not others:
+        return decoded
+    accepted = [spark.read.schema(schema).parquet(path).select(
+        F.col("msg_topic").alias("topic"), F.col("msg_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"), "batch_id")
+        for path, schema in ((landing.events, EVENTS_SCHEMA), (landing.health, HEALTH_SCHEMA))]
+    refused = spark.read.schema(REJECTS_SCHEMA).parquet(landing.rejects).select(*MESSAGE_KEY, "batch_id")
+    landed = accepted[0].unionByName(accepted[1]).unionByName(refused).where(F.col("batch_id").isin(others))
+    return decoded.join(landed, MESSAGE_KEY, "left_anti")
+
+
+def apply_batch(messages: DataFrame, batch_id: int, landing: Landing, after_batch=None) -> None:
+    """Decode and land one batch of messages, then call ``after_batch`` with what was new."""
+    decoded = decode.decode_messages(messages).persist()
+    try:
+        new = first_deliveries(decoded, batch_id, landing)
+        land_batch(new, batch_id, landing)
+        if after_batch is not None:
+            after_batch(messages.sparkSession, batch_id, new)
+    finally:
+        decoded.unpersist()
+
+
 def land_batch(decoded: DataFrame, batch_id: int, landing: Landing) -> None:
     """Write one decoded micro-batch to the landed tables (idempotent per batch)."""
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -138,13 +183,7 @@ def start_ingest(messages: DataFrame, landing: Landing, *, available_now: bool =
     ensure_landing(spark, landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_messages(batch).persist()
-        try:
-            land_batch(decoded, batch_id, landing)
-            if after_batch is not None:
-                after_batch(batch.sparkSession, batch_id, decoded)
-        finally:
-            decoded.unpersist()
+        apply_batch(batch, batch_id, landing, after_batch)
 
     writer = (messages.writeStream.foreachBatch(process)
               .option("checkpointLocation", landing.checkpoint))

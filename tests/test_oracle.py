@@ -13,7 +13,8 @@ MODULES = (queries, stream_queries, jobs)
 # Statements that only serve as building blocks of others.
 HELPERS = {"stream_decoded", "stream_events", "stream_health"}
 # Queries that run whole jobs or streams; checked on one table set to bound test time.
-SLOW = {"full_refresh", "incremental_refresh", "stream_device_daily_summary", "stream_quality_monitor"}
+SLOW = {"full_refresh", "incremental_refresh", "incremental_event_fact", "incremental_quality_report",
+        "stream_device_daily_summary", "stream_quality_monitor"}
 
 
 def _query(name):

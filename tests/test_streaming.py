@@ -90,6 +90,9 @@ def test_late_event_creates_its_day_and_replay_changes_nothing(spark):
     r = refresh.IncrementalRefresh(spark, wh)
     r.apply(msgs, 0)
     r.apply(msgs, 0)
+    r.apply(msgs.union(msgs), 1)
+    fact = refresh.read_mart(spark, wh, "fct_access_events")
+    assert fact.where("event_id = '2-late'").count() == 1
     rows = {(x.device_id, x.date): x for x in refresh.read_mart(spark, wh, "fct_device_daily_summary").collect()}
     new = rows[(2, dt.datetime(2025, 3, 2))]
     assert (new.total_events, new.opens) == (1, 1)
@@ -112,16 +115,21 @@ def test_incremental_refresh_equals_full_recompute(spark, data_dir):
     want = facts.build_daily_summary(events, health, dimensions.dim_device(raw.devices),
                                      dimensions.dim_household(raw.households))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
-    # The report's summary checks were recounted for the touched days only;
-    # they must equal checks over the final summary.
-    from hingewatch.operators import quality
-
-    rules = [r for r in quality.RULES if r.model == "fct_device_daily_summary"]
-    fresh = quality.quality_report({"fct_device_daily_summary": got,
-                                    "dim_device": dimensions.dim_device(raw.devices)}, rules).collect()
-    stored = [r for r in spark.read.parquet(wh.quality_report).collect()
-              if r.model == "fct_device_daily_summary"]
-    assert sorted(map(tuple, stored)) == sorted(map(tuple, fresh))
+    # Everything published equals a rebuild over batch and landed rows.
+    def published():
+        return [as_multiset(df.collect()) for df in (
+            refresh.read_mart(spark, wh, "fct_access_events"), spark.read.parquet(wh.quality_report),
+            refresh.read_mart(spark, wh, "fct_device_daily_summary"))]
+
+    streamed = published()
+    assert sum(streamed[0].values()) > raw.events.count()
+    refresh.publish_marts(spark, wh)
+    refresh.run_quality_checks(spark, wh)
+    assert published() == streamed
+    # The same messages under another batch id, each twice, change nothing.
+    messages = read_table(spark, root, "device_messages")
+    refresh.IncrementalRefresh(spark, wh).apply(messages.union(messages), 77)
+    assert published() == streamed
 
 
 def test_consumer_lag_matches_a_plain_recount(spark, data_dir):
