@@ -33,12 +33,11 @@ from hingewatch.llm.words import row_groups, window_hashes, word_hashes
 # How many documents one tile holds, and up to how many a prefix n-gram pairs.
 TILE_DOCUMENTS = 4096
 PAIRED_DOCUMENTS = 32
-# The n-grams known as frequent: how many, and how often one must occur among
-# COUNTED n-grams to be noted. They only order the prefixes; results don't
-# depend on them.
+# The n-grams known as frequent: how many, and among how many n-grams one must
+# occur twice to be noted. They only order the prefixes; results don't depend on
+# them.
 FREQUENT = 1 << 18
 COUNTED = 1 << 22
-NOTED = 2
 
 
 def ngram_set(data: bytes | None, width: int) -> np.ndarray:
@@ -79,10 +78,11 @@ def frequent_ngrams(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def noted() -> pa.RecordBatch:
-            grams, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= NOTED
-            return pa.RecordBatch.from_arrays(
-                [pa.array(grams[often].view(np.int64)), pa.array(times[often])], ["gram", "times"])
+            grams = np.concatenate(held)
+            held.clear()
+            grams.sort()
+            again, times = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(times + 1)], ["gram", "times"])
 
         held, size = [np.empty(0, np.uint64)], 0
         for rows in row_groups(batches):
@@ -91,7 +91,8 @@ def frequent_ngrams(texts: DataFrame, width: int) -> np.ndarray:
                 size += len(held[-1])
                 if size >= COUNTED:
                     yield noted()
-                    held, size = held[:1], 0
+                    held.append(np.empty(0, np.uint64))
+                    size = 0
         yield noted()
 
     noted_grams = written(texts.select("data").mapInArrow(count, "gram long, times long").groupBy("gram")

@@ -19,11 +19,13 @@ OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 def row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The rows of Arrow batches as tuples, a few hundred at a time, so that
-    only so many texts are Python objects at once."""
+    only so many texts are Python objects at once. Memory of earlier batches goes
+    back to the system, as Python workers live on between tasks."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
             part = batch.slice(start, ROWS_AT_A_TIME)
             yield list(zip(*(column.to_pylist() for column in part.columns)))
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
