@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingewatch.functions import count_where, day_start
+from hingewatch.functions import calendar_date, count_where, day_start
 from hingewatch.schemas import ACCEPTED_EVENT_TYPES, RAW_SCHEMAS
 from hingewatch.operators.staging import stg_device_health
 
@@ -105,3 +105,29 @@ def null_field_counts(tables: dict[str, DataFrame]) -> DataFrame:
                                  stacked.alias("column_name", "nulls"))
                      .select("table_name", "column_name", "rows", "nulls"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def mart_reconciliation(raw_events: DataFrame, dim_dev: DataFrame, dim_hh: DataFrame, fact: DataFrame,
+                        summary: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per calendar day, how raw events turn into fact, summary and dashboard totals.
+
+    Events of unknown devices or households don't reach the dashboard, and
+    households listed several times multiply theirs. Each source is reduced to
+    days, or to devices and days, before anything is joined or combined.
+    """
+    known = (dim_dev.join(dim_hh.select("household_id"), "household_id", "left_semi")
+             .select("device_id", F.lit(True).alias("known")))
+    raw = (raw_events.groupBy("device_id", calendar_date("created_at").alias("day"))
+           .agg(F.count(F.lit(1)).alias("n")).join(known, "device_id", "left"))
+    parts = [
+        raw.select("day", F.col("n").alias("raw_events"),
+                   F.when(F.col("known").isNull(), F.col("n")).alias("unknown_events")),
+        fact.groupBy(calendar_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("fact_events")),
+        summary.select(calendar_date("date").alias("day"), F.col("total_events").alias("summary_events")),
+        wide.select(calendar_date("date").alias("day"), F.col("total_events").alias("dashboard_events")),
+    ]
+    totals = ["raw_events", "unknown_events", "fact_events", "summary_events", "dashboard_events"]
+    days = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("day")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in totals]))
+    return days.withColumn("multiplied_events",
+                           F.col("dashboard_events") - (F.col("raw_events") - F.col("unknown_events")))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hingewatch.functions import count_where, safe_percent
+from hingewatch.functions import count_where, safe_percent, seconds_between
 from hingewatch.operators.dashboard import failed_count, failure_rate_by, kpi_measures, row_count
 from hingewatch.operators.sequences import pair_with_next
 from hingewatch.operators.staging import stg_access_events
@@ -126,7 +126,6 @@ def door_open_intervals(raw_events: DataFrame, slice_rows: int | None = None) ->
     kw = {} if slice_rows is None else {"slice_rows": slice_rows}
     paired = pair_with_next(cand, "device_id", "created_at", ["event_id"],
                             ["event_type", "created_at"], **kw)
-    from hingewatch.functions import seconds_between
     return (paired.where((F.col("event_type") == "open") & (F.col("next_event_type") == "close"))
             .select("device_id", F.col("created_at").alias("opened_at"),
                     F.col("next_created_at").alias("closed_at"),
@@ -279,3 +278,29 @@ def firmware_adoption(dim_dev: DataFrame) -> DataFrame:
               .groupBy("model", "firmware_version").agg(F.count(F.lit(1)).alias("devices")))
     per_model = F.sum("devices").over(Window.partitionBy("model"))
     return counts.withColumn("share", F.col("devices") / per_model)
+
+
+EARTH_RADIUS_KM = 6371
+FASTEST_KMH = 900
+
+
+def implausible_user_travel(raw_events: DataFrame) -> DataFrame:
+    """Consecutive places of one person that are too far apart for the time between.
+
+    A shared or stolen account shows as travel faster than an airliner. Places
+    are compared once each, in order of time. Latitude and longitude 0 stand for
+    an unknown place and are left out.
+    """
+    where = ["lat", "lon"]
+    points = (raw_events.select("user_id", "created_at", *where).dropna()
+              .where(~((F.col("lat") == 0) & (F.col("lon") == 0))).distinct())
+    moves = pair_with_next(points, "user_id", "created_at", where, ["created_at", *where])
+    lat, to_lat = F.radians("lat"), F.radians("next_lat")
+    chord = (F.pow(F.sin((to_lat - lat) / 2), F.lit(2)) + F.cos(lat) * F.cos(to_lat)
+             * F.pow(F.sin((F.radians("next_lon") - F.radians("lon")) / 2), F.lit(2)))
+    return (moves.select(
+        "user_id", F.col("created_at").alias("from_ts"), F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"),
+        F.col("next_created_at").alias("to_ts"), F.col("next_lat").alias("to_lat"), F.col("next_lon").alias("to_lon"),
+        (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))).alias("km"),
+        seconds_between("next_created_at", "created_at").alias("seconds"))
+        .where(F.col("km") * 3600 > FASTEST_KMH * F.col("seconds")))

@@ -154,6 +154,16 @@ def unknown_event_types(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.unknown_event_types(load_raw(spark, root).events)
 
 
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return diagnostics.mart_reconciliation(m.raw.events, m.dim_device, m.dim_household, m.fct_access_events,
+                                           m.device_daily_summary, m.daily_wide)
+
+
+def implausible_user_travel(spark: SparkSession, root: str) -> DataFrame:
+    return insights.implausible_user_travel(load_raw(spark, root).events)
+
+
 def orphan_event_devices(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw(spark, root)
     return diagnostics.orphan_event_devices(raw.events, raw.devices)
