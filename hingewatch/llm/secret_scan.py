@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -24,8 +25,11 @@ KINDS = (*FIXED_KINDS, "random")
 
 # Strings that may be random, and those known to be harmless: UUIDs and digests
 # of the usual lengths (MD5 and the SHA family).
-STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+LEAST_CHARS = 20
+SEPARATORS = "+/_-"
+STRING = re.compile(rf"[A-Za-z0-9{SEPARATORS}]{{{LEAST_CHARS},}}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+JOINED = re.compile(rf"(?<![A-Za-z0-9])({UUID.pattern}|[0-9A-Fa-f]{{32,}})(?![A-Za-z0-9])")
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 
@@ -51,15 +55,65 @@ def is_known_identifier(string: str) -> bool:
     return bool(UUID.fullmatch(string) or len(string) in DIGEST_LENGTHS and DIGEST.fullmatch(string))
 
 
+def random_stretches(lengths: list[int], chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Where tokens of these lengths are short on average for LEAST_CHARS or more
+    characters: of the stretches close to each other, the one that has most
+    tokens above the average."""
+    at = [0, *accumulate(lengths)]
+    excess = [k * chars_per_token - chars for k, chars in enumerate(at)]
+    first = end = 0
+    lowest = best = None
+    while end < len(lengths):
+        end += 1
+        while at[end] - at[first] >= LEAST_CHARS:
+            lowest = first if lowest is None or excess[first] < excess[lowest] else lowest
+            first += 1
+        if lowest is not None and excess[end] - excess[lowest] > (excess[best[1]] - excess[best[0]] if best else 0):
+            best = lowest, end
+        if best and (end == len(lengths) or at[end] - at[best[1]] >= LEAST_CHARS):
+            yield at[best[0]], at[best[1]]
+            first = end = best[1]
+            lowest = best = None
+
+
+def random_spans(string: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int]]:
+    """The whole string if it is random, or else what is random in it, such as a
+    key after the words of a path. Words cost a vocabulary few tokens; a long
+    string that costs many for its length is random."""
+    if is_known_identifier(string):
+        return []
+    if len(string) < chars_per_token * len(encoding.encode_ordinary(string)):
+        return [(0, len(string))]
+    spans: list[tuple[int, int]] = []
+    others = JOINED.sub(lambda m: " " * len(m[0]) if is_known_identifier(m[0]) else m[0], string)
+    for m in STRING.finditer(others):
+        lengths = [len(token) for token in encoding.decode_tokens_bytes(encoding.encode_ordinary(m[0]))]
+        for start, end in random_stretches(lengths, chars_per_token):
+            # Up to the separators around it, as a key may begin or end like a word.
+            start += len(m[0][start:end]) - len(m[0][start:end].lstrip(SEPARATORS))
+            end = start + len(m[0][start:end].rstrip(SEPARATORS))
+            while start and m[0][start - 1] not in SEPARATORS:
+                start -= 1
+            while end < len(m[0]) and m[0][end] not in SEPARATORS:
+                end += 1
+            if spans and m.start() + start < spans[-1][1]:
+                start = spans.pop()[0] - m.start()
+            spans.append((m.start() + start, m.start() + end))
+    return spans
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int, str]]:
-    """All spans (start, end, kind) by start, then kind. Words cost a vocabulary
-    few tokens; a long string that costs many for its length is random."""
+    """All spans (start, end, kind) by start, then kind. Random strings are looked
+    for in all that the fixed kinds leave."""
     spans = fixed_spans(text)
+    if spans:
+        left = list(text)
+        for start, end, _ in spans:
+            left[start:end] = " " * (end - start)
+        text = "".join(left)
     for m in STRING.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in spans) or is_known_identifier(m[0]):
-            continue
-        if len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
-            spans.append((*m.span(), "random"))
+        spans += [(m.start() + start, m.start() + end, "random")
+                  for start, end in random_spans(m[0], encoding, chars_per_token)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -71,7 +125,8 @@ def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars
     Kinds: assign (a value given to a password, token or key name), access (a
     cloud access key), hex (32 or more hex digits), and random: other strings of
     20 or more characters with fewer than ``chars_per_token`` characters for
-    each token, unless they are UUIDs or digests. A null text has none. An
+    each token, unless they are UUIDs or digests, also where they are joined to
+    words or to a secret of another kind. A null text has none. An
     existing column named secrets is replaced. With ``mark``, the text returned
     has it in place of each secret.
 

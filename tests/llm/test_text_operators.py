@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 
 import pytest
 
@@ -104,6 +105,20 @@ def test_secrets(spark):
     assert blanked[0] == "é [secret] and [secret]" and blanked[5] is None and blanked[3] == texts[3]
 
 
+def test_random_strings_joined_to_words_and_other_secrets(spark):
+    # Made-up credentials.
+    keys = ["".join(random.Random(i).choices(string.ascii_letters + string.digits, k=24)) for i in range(40)]
+    access, uuid = "AKIA" + "Q7" * 8, "123e4567-e89b-12d3-a456-426614174000"
+    around = ["/accounts/password/reset/confirm/{}/now", "production-database-primary_{}", access + "/{}",
+              f"/customers/account/{uuid}/password/{{}}", "productionDatabasePrimary/{}/customers/account/settings"]
+    texts = [form.format(key) for form in around for key in keys]
+    texts += [form.format("settings") for form in around]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blanked = [r.text for r in secret_scan.blank_secrets(documents).orderBy("doc_id").collect()]
+    assert not [text for text, key in zip(blanked, keys * len(around)) if key[:8] in text or key[-8:] in text]
+    assert blanked[-5:] == [text.replace(access, "[secret]") for text in texts[-5:]]
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     from tokenizers import Tokenizer
 
