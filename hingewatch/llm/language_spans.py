@@ -29,8 +29,8 @@ SCRIPTS = [
 ]
 SCRIPT_NAMES = ["other", *dict.fromkeys(s[0] for s in SCRIPTS)]
 SLOT_BITS = 16
-# Labelled rows that the model is fitted on, about; how much worse all words
-# after a change must score together; scores held at a time.
+# Labelled rows of each language that the model is fitted on, about; how much
+# worse all words after a change must score together; scores held at a time.
 SAMPLE_ROWS = 20_000
 CHANGE = 12.0
 HELD_SCORES = 8_000_000
@@ -84,12 +84,16 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """Fit on about SAMPLE_ROWS rows of ``labelled`` (text, lang), chosen by a
-    hash of the text. Rows with a null text or lang aren't used."""
+    """Fit on ``labelled`` (text, lang): all rows of a language that has up to
+    SAMPLE_ROWS, and about as many of any other, chosen by a hash of the text. So
+    every language is learned, however rare it is among the rows. Rows with a null
+    text or lang aren't used."""
     rows = labelled.where("text is not null and lang is not null").select(
-        F.col("lang").cast("string"), "text", F.xxhash64("text").alias("h"))
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    sample = rows.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+        F.col("lang").cast("string"), "text", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("h"))
+    # The lowest hash is always in, also where a few texts make up all rows.
+    below = F.greatest(F.lit(1_000_000 * SAMPLE_ROWS) / F.count("*"), F.min("h") + 1)
+    limits = rows.groupBy("lang").agg(below.alias("below"))
+    sample = rows.join(F.broadcast(limits), "lang").where("h < below").select("lang", "text")
     n_slots = 1 << SLOT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -158,6 +158,14 @@ def test_quality_and_language_on_held_out_rows(spark):
     assert found == {0: [], 1: [], 2: ["en", "de"]}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_spans, "SAMPLE_ROWS", 20)
+    rows = [(f"the and of this with {i}", "en") for i in range(4000)] + [("der und nicht mit ein", "de")] * 400
+    rows += [(f"och inte är som för {i}", "sv") for i in range(3)]
+    model = language_spans.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["de", "en", "sv"]
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
