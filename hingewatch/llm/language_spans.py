@@ -52,9 +52,9 @@ def letters() -> tuple[np.ndarray, np.ndarray]:
     return low, script
 
 
-def triples(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter the slot of the triple around it and its script, and the
-    places among the letters where words start."""
+def triples(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each letter the slot of the triple around it, its script and its place
+    in the text, and the places among the letters where words start."""
     low, script = letters()
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     chars = np.zeros(len(codes) + 2, np.uint32)
@@ -63,7 +63,7 @@ def triples(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mixed = chars[at - 1] * np.uint32(0x9E3779B1) + chars[at] * np.uint32(0x85EBCA77) + chars[at + 1] * np.uint32(0xC2B2AE3D)
     mixed ^= mixed >> np.uint32(15)
     mixed *= np.uint32(0x2C1B3C6D)
-    return mixed >> np.uint32(32 - SLOT_BITS), script[codes[at - 1]], np.flatnonzero(chars[at - 1] == 0)
+    return mixed >> np.uint32(32 - SLOT_BITS), script[codes[at - 1]], at - 1, np.flatnonzero(chars[at - 1] == 0)
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,13 @@ class LanguageModel:
     triples: np.ndarray
     scripts: np.ndarray
 
-    def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Scores (word x language) and lengths of the words."""
-        slots, scripts, starts = triples(text)
+    def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores (word x language), lengths and places in the text of the words."""
+        slots, scripts, places, starts = triples(text)
         if not len(starts):
-            return np.empty((0, len(self.languages)), np.float32), starts
+            return np.empty((0, len(self.languages)), np.float32), starts, starts
         scores = np.add.reduceat(self.triples[slots], starts, axis=0)
-        return scores + self.scripts[scripts[starts]], np.diff(starts, append=len(slots))
+        return scores + self.scripts[scripts[starts]], np.diff(starts, append=len(slots)), places[starts]
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -100,7 +100,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
         counts: dict[str, np.ndarray] = {}
         for group in row_groups(batches):
             for lang, text in group:
-                slots, scripts, _ = triples(text)
+                slots, scripts, *_ = triples(text)
                 own = counts.setdefault(lang, np.zeros(n_slots + len(SCRIPT_NAMES), np.int64))
                 own[:n_slots] += np.bincount(slots, minlength=n_slots)
                 own[n_slots:] += np.bincount(scripts, minlength=len(SCRIPT_NAMES))
@@ -148,28 +148,38 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, change: float = CHANGE)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with languages, an array of (lang, share): the languages of
-    the whole text's spans and their shares of its letters, largest first.
-
-    The array is empty if the text is null or has no letter, or if the model
-    knows no language. All columns stay; an existing one named languages is
-    replaced.
+    """``documents`` with language_spans, an array of (start, end, lang), and
+    languages, an array of (lang, share): the languages of these spans and their
+    shares of the text's letters, largest first.
+
+    A span reaches from the first to the last letter of neighbouring words in one
+    language, in code points, end exclusive. The spans cover all words of the
+    whole text in order. Both arrays are empty if the text is null or has no
+    letter, or if the model knows no language. All columns stay; existing ones
+    with these two names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in documents.columns if c != "languages"]
+    columns = [c for c in documents.columns if c not in ("language_spans", "languages")]
     rows = documents.select(*columns)
     text_at = columns.index("text")
-    kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
+    shares_type = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
-    def label(held: list[tuple[np.ndarray, np.ndarray]]) -> list[list[dict]]:
+    def label(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[list[dict], list[dict]]]:
         names = shared.value.languages
         n_words = np.array([len(h[1]) for h in held], np.int64)
-        labels = best_labels(np.concatenate([h[0] for h in held]), n_words)
-        text_of = np.repeat(np.arange(len(held)), n_words)
-        size = np.bincount(text_of * len(names) + labels, np.concatenate([h[1] for h in held]), len(held) * len(names))
-        shares = size.reshape(len(held), -1)
-        return [[{"lang": names[i], "share": row[i] / row.sum()} for i in np.argsort(-row, kind="stable") if row[i]]
-                for row in shares]
+        scores, lengths, places = (np.concatenate(part) for part in zip(*held))
+        # Words with equal labels in one text are a span.
+        labels = np.repeat(np.arange(len(held)), n_words) * len(names) + best_labels(scores, n_words)
+        first = np.flatnonzero(np.diff(labels, prepend=-1))
+        last = np.append(first[1:], len(labels))[: len(first)] - 1
+        letters = np.diff(np.append(0, np.cumsum(lengths))[np.append(first, len(labels))])
+        spans: list[list[dict]] = [[] for _ in held]
+        for at, start, end in zip(labels[first].tolist(), places[first].tolist(), (places + lengths)[last].tolist()):
+            spans[at // len(names)].append({"start": start, "end": end, "lang": names[at % len(names)]})
+        shares = np.bincount(labels[first], letters, len(held) * len(names)).reshape(len(held), -1)
+        return [(own, [{"lang": names[i], "share": row[i] / row.sum()} for i in np.argsort(-row, kind="stable") if row[i]])
+                for own, row in zip(spans, shares)]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +191,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     found += label(held)
                     held, size = [], 0
             if held:
-                found += label(held) if shared.value.languages else [[]] * len(held)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*columns, "languages"])
+                found += label(held) if shared.value.languages else [([], [])] * len(held)
+            new = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((spans_type, shares_type))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*columns, "language_spans", "languages"])
 
-    schema = rows.withColumn("languages", F.expr("cast(null as array<struct<lang: string, share: double>>)")).schema
+    schema = rows.select("*", F.expr("cast(null as array<struct<start: int, end: int, lang: string>>) as language_spans"),
+                         F.expr("cast(null as array<struct<lang: string, share: double>>) as languages")).schema
     return rows.mapInArrow(identify, schema)

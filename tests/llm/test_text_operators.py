@@ -166,6 +166,19 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert model.languages == ["de", "en", "sv"]
 
 
+def test_language_spans_of_mixed_text(spark):
+    words = {"en": "the and of this with from that have", "de": "der und nicht mit ein auch werden schön"}
+    model = language_spans.fit_language_model(spark.createDataFrame([(t, k) for k, t in words.items()] * 50, "text string, lang string"))
+    first, second = " ".join([words["en"]] * 3), " ".join([words["de"]] * 2)
+    texts = [f"😀 1. {first}; {second}!", None, "1 2", f"{second} - {first}", second]
+    found = language_spans.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1), model)
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [[(texts[i][s.start : s.end], s.lang) for s in rows[i].language_spans] for i in range(5)] == [
+        [(first, "en"), (second, "de")], [], [], [(second, "de"), (first, "en")], [(second, "de")]]
+    letters = [sum(map(str.isalpha, t)) for t in (first, second)]
+    assert [(x.lang, x.share) for x in rows[0].languages] == [("en", letters[0] / sum(letters)), ("de", letters[1] / sum(letters))]
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
