@@ -61,7 +61,10 @@ SELECT topic, msg_partition, msg_offset, msg_timestamp, value,
       WHEN t_event_type IS NULL THEN 'missing key event_type'
       WHEN t_trigger_source IS NULL THEN 'missing key trigger_source'
       WHEN v_device_id IS NOT NULL AND p_device_id IS NULL THEN 'bad device_id'
-      WHEN v_event_ts IS NOT NULL AND p_event_ts IS NULL THEN 'bad time' END
+      WHEN v_event_ts IS NOT NULL AND p_event_ts IS NULL THEN 'bad time'
+      WHEN v_user_id IS NOT NULL AND p_user_id IS NULL THEN 'bad user_id'
+      WHEN v_lat IS NOT NULL AND p_lat IS NULL THEN 'bad lat'
+      WHEN v_lon IS NOT NULL AND p_lon IS NULL THEN 'bad lon' END
     WHEN topic = 'device-health' THEN CASE
       WHEN t_device_id IS NULL THEN 'missing key device_id'
       WHEN t_reported_at IS NULL THEN 'missing key reported_at'

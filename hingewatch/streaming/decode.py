@@ -5,7 +5,8 @@ is accepted when its value is valid UTF-8 holding one JSON object with the
 topic's required keys, and every present, non-null required value converts;
 otherwise it gets the reason of the first rule it fails. Nothing is parsed in
 Python: JSON is read into a string map on the JVM, which keeps explicit
-``null`` apart from an absent key.
+``null`` apart from an absent key. If an object repeats a key, its last value
+counts.
 """
 
 from __future__ import annotations
@@ -33,11 +34,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _has(key: str) -> Column:
-    return F.map_contains_key(F.col("_obj"), F.lit(key))
+    return F.array_contains("_keys", key)
 
 
 def _get(key: str) -> Column:
-    return F.col("_obj").getItem(key)
+    """The last value of ``key``; keys and values are held last first."""
+    return F.get("_values", F.array_position("_keys", key).cast("int") - 1)
 
 
 def _integer(key: str) -> Column:
@@ -88,7 +90,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     obj = F.when(utf8 & one_object, F.from_json(text, _JSON_MAP, _STRICT))
     topic = F.col("topic")
     base = messages.select("topic", "partition", "offset", "timestamp", "value",
-                           utf8.alias("_utf8"), obj.alias("_obj"))
+                           utf8.alias("_utf8"), obj.alias("_obj")).select(
+        "*", F.reverse(F.map_keys("_obj")).alias("_keys"), F.reverse(F.map_values("_obj")).alias("_values"))
 
     ev = {
         "event_id": _get("event_id"),
@@ -111,6 +114,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     event_rules = _missing_key_rules(EVENT_REQUIRED) + [
         (_converts("device_id", ev["device_id"]), "bad device_id"),
         (_converts("event_ts", ev["created_at"]), "bad time"),
+        *[(~_has(key) | _converts(key, ev[key]), f"bad {key}") for key in EVENT_DEFAULTS],
     ]
     health_rules = _missing_key_rules(HEALTH_REQUIRED) + [
         (_converts("device_id", hl["device_id"]), "bad device_id"),

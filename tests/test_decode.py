@@ -83,9 +83,13 @@ def brute_force(topic, value):
         ts, ok = _time(obj["event_ts"])
         if not ok:
             return "bad time", None
-        user = _int(obj["user_id"])[0] if "user_id" in obj else 1
-        lat = _num(obj["lat"])[0] if "lat" in obj else 0.0
-        lon = _num(obj["lon"])[0] if "lon" in obj else 0.0
+        optional = []
+        for key, read, default in (("user_id", _int, 1), ("lat", _num, 0.0), ("lon", _num, 0.0)):
+            value, ok = read(obj[key]) if key in obj else (default, True)
+            if not ok:
+                return f"bad {key}", None
+            optional.append(value)
+        user, lat, lon = optional
         return None, (_text(obj["event_id"]), dev, user, _text(obj["event_type"]),
                       _text(obj["trigger_source"]), ts, lat, lon)
     if topic == schemas.HEALTH_TOPIC:
@@ -109,6 +113,11 @@ def brute_force(topic, value):
     return "unknown topic", None
 
 
+def _event(rest: bytes) -> tuple[str, bytes]:
+    return ("access-events", b'{"event_id": "2-1", "device_id": 7, "event_ts": "2026-02-01T00:00:00", '
+                             b'"event_type": "open", "trigger_source": "app", ' + rest + b'}')
+
+
 # Made-up messages covering each rule; none of these come from a real device.
 EDGE_MESSAGES = [
     ("access-events", b'{"event_id": "1-1", "device_id": 7, "event_ts": "2026-02-01T00:00:00", '
@@ -140,6 +149,11 @@ EDGE_MESSAGES = [
                       b'"signal_strength_dbm": null, "is_online": null}'),
     ("device-health", b'{"device_id": 7, "reported_at": "2026-02-01T01:00:00", "battery_pct": 50}'),
     ("other-topic", b'{"device_id": 7}'),
+    _event(b'"user_id": "abc"'), _event(b'"user_id": 7.0'), _event(b'"user_id": "12"'),
+    _event(b'"lat": "north"'), _event(b'"lat": "12.5"'), _event(b'"lat": [1]'),
+    _event(b'"lon": true'), _event(b'"lon": -1e1'), _event(b'"lat": null, "lon": ""'),
+    _event(b'"device_id": 8'), _event(b'"device_id": "x"'), _event(b'"user_id": "abc", "user_id": 5'),
+    _event(b'"lat": 3, "lat": null'), _event(b'"event_ts": "soon", "event_ts": "2026-02-02 00:00:00"'),
 ]
 
 
@@ -184,6 +198,11 @@ def test_explicit_null_is_not_a_default(spark):
     assert rows["1-2"].device_id == 7 and rows["1-2"].event_type == "Open "
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    decoded = decode.decode_messages(_messages(spark, [_event(b'"device_id": 8')]))
+    assert [r.device_id for r in decode.accepted_events(decoded).collect()] == [8]
+
+
 @pytest.mark.parametrize("value", [b"{oops", b"", b"null"])
 def test_bad_values_do_not_stop_other_rows(spark, value):
     msgs = _messages(spark, [("access-events", value), EDGE_MESSAGES[0]])
