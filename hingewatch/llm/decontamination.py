@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingewatch.llm.storage import written
-from hingewatch.llm.words import row_groups, window_hashes, word_hashes
+from hingewatch.llm.words import row_groups, small_batches, window_hashes, word_hashes
 
 # Lower-cases A-Z, keeps a-z, 0-9 and all non-ASCII bytes, and blanks the rest.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -81,8 +81,21 @@ def merged(spans: list) -> list[tuple[int, int]]:
     return out
 
 
+def cut_passages(text: str | None, hits: list) -> str | None:
+    """``text`` without the given ranges of words and what stands between them."""
+    if not len(hits):
+        return text
+    data = text.encode()
+    places = [m.span() for m in WORD.finditer(data)]
+    out, at = [], 0
+    for hit in hits:
+        out.append(data[at : places[hit["start"]][0]])
+        at = places[hit["end"] - 1][1]
+    return b"".join([*out, data[at:]]).decode()
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = 10,
-                            broadcast_windows: int = 1_000_000) -> DataFrame:
+                            broadcast_windows: int = 200_000, cut: bool = False) -> DataFrame:
     """Add n_words, hits and items to ``documents``.
 
     hits are the ranges of words (start, end exclusive) inside any occurrence of
@@ -92,6 +105,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_w
     The windows go to the executors as a hash set. If the benchmark has more
     than ``broadcast_windows`` of them, they go in as many parts, one scan of
     the documents each, so that memory stays bounded and no window is left out.
+    With ``cut``, the text returned lacks the hits and what stands between their
+    words.
 
     Null texts have no words. Items without words never occur; windows of items
     with a null item_id are hits but name no item. All columns of ``documents``
@@ -108,16 +123,17 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_w
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).collect()
         known = spark.sparkContext.broadcast([tuple(r) for r in rows])
-        found = found.mapInArrow(_scan(known, text_at), found.schema)
+        last = part == parts - 1
+        found = found.mapInArrow(_scan(known, text_at, cut and last), found.schema)
         if parts > 1:
             found = written(found, "benchmark-passages")
     return found
 
 
-def _scan(known, text_at: int):
+def _scan(known, text_at: int, cut: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = BenchmarkWindows(known.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             n_words, hits, items = [], [], []
             for data, old, named in zip(batch.column(text_at), batch.column("hits"), batch.column("items")):
                 words = normal_words(data.as_buffer().to_pybytes() if data.is_valid else None)
@@ -127,6 +143,8 @@ def _scan(known, text_at: int):
                              merged(spans + [(h["start"], h["end"]) for h in old.as_py()])])
                 items.append(sorted({*named.as_py(), *(found - {None})}))
             new = {"n_words": n_words, "hits": hits, "items": items}
+            if cut and any(hits):
+                new["text"] = [cut_passages(t, h) for t, h in zip(batch.column(text_at).to_pylist(), hits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(new[f.name], f.type) if f.name in new else batch.column(i)
                  for i, f in enumerate(batch.schema)], schema=batch.schema)
@@ -134,19 +152,6 @@ def _scan(known, text_at: int):
     return scan
 
 
-def cut_passages(text: str | None, hits: list) -> str | None:
-    """``text`` without the given ranges of words and what stands between them."""
-    if not len(hits):
-        return text
-    data = text.encode()
-    places = [m.span() for m in WORD.finditer(data)]
-    out, at = [], 0
-    for hit in hits:
-        out.append(data[at : places[hit["start"]][0]])
-        at = places[hit["end"] - 1][1]
-    return b"".join([*out, data[at:]]).decode()
-
-
 def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """``documents`` with every benchmark passage cut out of ``text``.
 
@@ -154,12 +159,10 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
     and those without a hit keep their text unchanged. n_chars, if there is
     one, follows the new text.
     """
-    found = find_benchmark_passages(documents, benchmark, window_words)
-    cut = F.udf(cut_passages, "string", useArrow=True)
+    found = find_benchmark_passages(documents, benchmark, window_words, cut=True)
     hit = F.size("hits") > 0
     left = F.col("n_words") > F.aggregate("hits", F.lit(0), lambda n, h: n + h.end - h.start)
-    kept = found.where(left | ~hit)
-    new = kept.withColumn("text", F.when(hit, cut("text", "hits")).otherwise(F.col("text")))
+    new = found.where(left | ~hit)
     if "n_chars" in documents.columns:
         length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
         new = new.withColumn("n_chars", F.when(hit, length).otherwise(F.col("n_chars")))

@@ -37,7 +37,7 @@ PAIRED_DOCUMENTS = 32
 # occur twice to be noted. They only order the prefixes; results don't depend on
 # them.
 FREQUENT = 1 << 18
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 
 
 def ngram_set(data: bytes | None, width: int) -> np.ndarray:

@@ -28,10 +28,11 @@ IN_VIEW = 256
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most."""
+    """What one sequence holds at most. Unless they are lowered, the other limits
+    never end a sequence before its tokens do."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingewatch.llm.words import row_groups
+from hingewatch.llm.words import row_groups, small_batches
 
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 16384
@@ -166,7 +166,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = Compressors(shared.value.dictionaries)
-        for batch in batches:
+        for batch in small_batches(batches):
             measures = [compressors.measure(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in batch.column(text_at)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shared.value.score(measures))], [*columns, "quality_score"])

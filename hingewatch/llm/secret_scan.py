@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingewatch.llm.words import row_groups
+from hingewatch.llm.words import small_batches
 
 # Kinds with a fixed form, in the order in which spans at one place are listed.
 ASSIGNED = re.compile(
@@ -26,7 +27,11 @@ KINDS = (*FIXED_KINDS, "random")
 # Strings that may be random, and those known to be harmless: UUIDs and digests
 # of the usual lengths (MD5 and the SHA family).
 LEAST_CHARS = 20
+# How much of a string is looked up in the vocabulary at once: the time for one
+# run of letters grows faster than its length.
+TOKENIZED_CHARS = 4096
 SEPARATORS = "+/_-"
+WORD = re.compile(rf"[^{SEPARATORS}]+")
 STRING = re.compile(rf"[A-Za-z0-9{SEPARATORS}]{{{LEAST_CHARS},}}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 JOINED = re.compile(rf"(?<![A-Za-z0-9])({UUID.pattern}|[0-9A-Fa-f]{{32,}})(?![A-Za-z0-9])")
@@ -51,6 +56,12 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     return spans
 
 
+def token_lengths(string: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Characters of each token of an ASCII string, in order."""
+    parts = (string[i : i + TOKENIZED_CHARS] for i in range(0, len(string), TOKENIZED_CHARS))
+    return [len(token) for part in parts for token in encoding.decode_tokens_bytes(encoding.encode_ordinary(part))]
+
+
 def is_known_identifier(string: str) -> bool:
     return bool(UUID.fullmatch(string) or len(string) in DIGEST_LENGTHS and DIGEST.fullmatch(string))
 
@@ -82,20 +93,20 @@ def random_spans(string: str, encoding: tiktoken.Encoding, chars_per_token: floa
     string that costs many for its length is random."""
     if is_known_identifier(string):
         return []
-    if len(string) < chars_per_token * len(encoding.encode_ordinary(string)):
+    if len(string) < chars_per_token * len(token_lengths(string, encoding)):
         return [(0, len(string))]
     spans: list[tuple[int, int]] = []
     others = JOINED.sub(lambda m: " " * len(m[0]) if is_known_identifier(m[0]) else m[0], string)
     for m in STRING.finditer(others):
-        lengths = [len(token) for token in encoding.decode_tokens_bytes(encoding.encode_ordinary(m[0]))]
-        for start, end in random_stretches(lengths, chars_per_token):
-            # Up to the separators around it, as a key may begin or end like a word.
-            start += len(m[0][start:end]) - len(m[0][start:end].lstrip(SEPARATORS))
-            end = start + len(m[0][start:end].rstrip(SEPARATORS))
-            while start and m[0][start - 1] not in SEPARATORS:
-                start -= 1
-            while end < len(m[0]) and m[0][end] not in SEPARATORS:
-                end += 1
+        # Words of the string: what stands between separators.
+        words = [w.span() for w in WORD.finditer(m[0])]
+        for start, end in random_stretches(token_lengths(m[0], encoding), chars_per_token):
+            # Whole words, as a key may begin or end like one.
+            first = bisect_left(words, start, key=lambda w: w[1] - 1)
+            last = bisect_left(words, end, key=lambda w: w[0]) - 1
+            if last < first:
+                continue
+            start, end = words[first][0], words[last][1]
             if spans and m.start() + start < spans[-1][1]:
                 start = spans.pop()[0] - m.start()
             spans.append((m.start() + start, m.start() + end))
@@ -140,7 +151,7 @@ def find_secrets(documents: DataFrame, vocabulary_path: str | None = None, chars
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(path)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [[dict(zip(("start", "end", "kind"), s)) for s in
                       secret_spans(text.as_py() or "", encoding, chars_per_token)] for text in batch.column(text_at)]
             out = [*batch.columns, pa.array(found, spans_type)]

@@ -27,19 +27,35 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return changes.withColumn("until", later).where("listed").select("pattern", "since", "until")
 
 
-def url_patterns(url: Column) -> Column:
-    """Every pattern that would match a URL: its host and the domains above it,
-    and the host with each leading part of the path."""
+def pattern_sizes(patterns: DataFrame) -> tuple[list[int], list[int]]:
+    """How many labels the listed domains have, and how many steps the paths."""
+    place = F.col("pattern")
+    is_path = place.contains("/")
+    sizes = patterns.agg(
+        F.collect_set(F.when(~is_path, F.size(F.split(place, r"\.")))).alias("labels"),
+        F.collect_set(F.when(is_path, F.size(F.split(place, "/")) - 1)).alias("steps")).first()
+    return sorted(sizes.labels), sorted(sizes.steps)
+
+
+def url_patterns(url: Column, labels_listed: list[int], steps_listed: list[int]) -> Column:
+    """Every pattern of the listed sizes that would match a URL: its host and the
+    domains above it, and the host with leading parts of the path. Other sizes
+    match nothing, so a long URL costs no more than the patterns it is held
+    against, and a domain such as ``com`` only counts if such domains are listed."""
     rest = F.regexp_replace(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#@]*@)?", "")
     place = F.regexp_replace(rest, r"[?#].*$", "")
     host = F.regexp_replace(F.substring_index(place, "/", 1), r":\d*$", "")
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.filter(_sizes(labels_listed), lambda n: n <= F.size(labels)),
+                          lambda n: F.array_join(F.slice(labels, -n, n), "."))
     steps = F.filter(F.split(F.regexp_replace(place, r"^[^/]*", ""), "/"), lambda s: s != "")
-    paths = F.when(F.size(steps) > 0, F.transform(
-        F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, i), "/"))))
-    return F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>"))))
+    paths = F.transform(F.filter(_sizes(steps_listed), lambda n: n <= F.size(steps)),
+                        lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, n), "/")))
+    return F.array_distinct(F.concat(domains, paths))
+
+
+def _sizes(numbers: list[int]) -> Column:
+    return F.array(*map(F.lit, numbers)).cast("array<int>")
 
 
 def match_url_lists(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -66,7 +82,7 @@ def match_url_lists(captures: DataFrame, entries: DataFrame) -> DataFrame:
                  .select("pattern", "since", "until",
                          F.explode(F.sequence(_slice("first"), _slice("last"))).alias("slice")))
     sought = visits.select("url", "fetched_at", _slice("fetched_at").alias("slice"),
-                           F.explode(url_patterns(F.col("url"))).alias("pattern"))
+                           F.explode(url_patterns(F.col("url"), *pattern_sizes(intervals))).alias("pattern"))
     active = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     hits = (sought.join(intervals, ["pattern", "slice"]).where(active).groupBy("url", "fetched_at")
             .agg(F.max(F.struct(F.length("pattern").alias("n"), "pattern")).alias("best"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zipfile
 import zlib
@@ -108,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         name, index, at = f"{uuid.uuid4().hex}.zip", [], 0
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
@@ -144,7 +145,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     lines = zip_archive.read_range(file, index.data_at(file), index.size).decode().split("\n")
                 parts: list[tuple[int, list[int]]] = []
                 for at, length in (map(int, line.split()) for line in lines if line):
-                    if not parts or sum(parts[-1][1]) >= RANGE_BYTES:
+                    if not parts or data_at + at - parts[-1][0] >= RANGE_BYTES:
                         parts.append((data_at + at, []))
                     parts[-1][1].append(length)
                 yield pa.RecordBatch.from_arrays(
@@ -170,6 +171,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return found.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for an address, and the path there. Arrow knows the
+    object store that Spark calls s3a (or s3n) as s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def _open(path: str) -> pa.NativeFile:
-    store, at = fs.FileSystem.from_uri(path)
+    store, at = file_system(path)
     return store.open_input_file(at)

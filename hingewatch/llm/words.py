@@ -17,17 +17,22 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows of Arrow batches as tuples, a few hundred at a time, so that
-    only so many texts are Python objects at once. Memory of earlier batches goes
-    back to the system, as Python workers live on between tasks."""
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to a few hundred rows, so that only so many texts are
+    Python objects at once. Memory of earlier batches goes back to the system, as
+    Python workers live on between tasks."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            part = batch.slice(start, ROWS_AT_A_TIME)
-            yield list(zip(*(column.to_pylist() for column in part.columns)))
+            yield batch.slice(start, ROWS_AT_A_TIME)
         pa.default_memory_pool().release_unused()
 
 
+def row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of ``small_batches`` as tuples."""
+    for batch in small_batches(batches):
+        yield list(zip(*(column.to_pylist() for column in batch.columns)))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash for each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
