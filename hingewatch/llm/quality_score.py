@@ -84,14 +84,15 @@ def design(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.ones(len(x))])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Newton's method with a small penalty on all but the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """Newton's method with a small penalty on all but the constant. Each row
+    counts ``times``."""
     weights, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * penalty
     ridge[-1, -1] = 1e-6
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - ridge @ weights
-        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (times * (y - p)) - ridge @ weights
+        weights = weights + np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + ridge, slope)
     return weights
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingewatch.llm import (decontamination, language_spans, ngram_join, packing, quality_score, secret_scan,
-                            substring_dedup, vector_links, warc)
+from hingewatch.llm import (decontamination, language_spans, ngram_join, packing, personal_data, quality_score,
+                            secret_scan, substring_dedup, vector_links, warc)
 from hingewatch.session import new_run_dir
 from hingewatch.sources.tables import read_table
 
@@ -16,6 +16,11 @@ def id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, and a digest of those of fixed form."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -23,14 +28,23 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
     fixed = F.filter("secrets", lambda s: s.kind.isin(*secret_scan.FIXED_KINDS))
     return found.select("doc_id", *map(count, secret_scan.FIXED_KINDS),
                         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and a digest of what has a fixed form."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    fixed = F.filter("personal_data", lambda s: s.fixed)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s.fixed & (s.kind == kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.FIXED), F.sha2(listed(fixed), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words."""
     return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
