@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingewatch.llm import (decontamination, language_spans, ngram_join, packing, personal_data, quality_score,
-                            secret_scan, substring_dedup, vector_links, warc)
+                            secret_scan, substring_dedup, vector_links, vector_whitening, warc)
 from hingewatch.session import new_run_dir
 from hingewatch.sources.tables import read_table
 
@@ -95,6 +95,24 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return vector_links.link_vectors(read_table(spark, folder, "embeddings"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their eight main directions, a row for each. They are turned
+    into whole numbers first, so that sums over all of them are exact."""
+    vectors = vector_whitening.usable(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows, learned = vector_whitening.whiten_vectors(vectors.select("vec_id", whole.alias("embedding")), components=8)
+    if learned is None:
+        return rows.selectExpr("vec_id", "1 as component", "0L as n", "0L as deviation", "0D as whitened",
+                               "0D as explained", "0D as identity_error")
+    apart = F.zip_with("embedding", F.array(*map(F.lit, learned.sums)), lambda x, total: x * learned.count - total)
+    # Null if the sum is too large for a long.
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    explained = F.array(*[F.lit(s / learned.total) for s in learned.spreads])
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(learned.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "i").alias("explained"), F.lit(learned.identity_error).alias("identity_error"))
+
+
 def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of each document, learned from three quarters of them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
