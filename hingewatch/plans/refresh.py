@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +116,7 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     dim_hh = read_mart(spark, wh, "dim_household")
     sourced = events.withColumn("source", F.lit(BATCH_SOURCE))
     if _exists(spark, wh.landing.events, ingest.EVENTS_SCHEMA):
-        landed = spark.read.schema(ingest.EVENTS_SCHEMA).parquet(wh.landing.events)
+        landed = ingest.landed_rows(spark, wh.landing, schemas.EVENTS_TOPIC)
         sourced = sourced.unionByName(landed.select(*events.columns, _stream_source(F.col("batch_id")).alias("source")))
     fact = facts.fct_access_events(sourced, dim_dev, dim_hh, "source")
     table_reload(fact.withColumn(DAY, calendar_date("event_ts")).hint("rebalance", DAY, "source"),
@@ -148,8 +147,8 @@ def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, he
     if _exists(spark, landing.events, ingest.EVENTS_SCHEMA):
         cols_ev = list(schemas.RAW_ACCESS_EVENTS.fieldNames()) + ["batch_id"]
         cols_hl = list(schemas.RAW_DEVICE_HEALTH.fieldNames()) + ["batch_id"]
-        s_ev = spark.read.schema(ingest.EVENTS_SCHEMA).parquet(landing.events).select(*cols_ev)
-        s_hl = spark.read.schema(ingest.HEALTH_SCHEMA).parquet(landing.health).select(*cols_hl)
+        s_ev = ingest.landed_rows(spark, landing, schemas.EVENTS_TOPIC).select(*cols_ev)
+        s_hl = ingest.landed_rows(spark, landing, schemas.HEALTH_TOPIC).select(*cols_hl)
         streamed = facts.daily_partials(s_ev, s_hl, extra_keys=["batch_id"])
         parts = parts.unionByName(streamed.withColumn("source", _stream_source(F.col("batch_id")))
                                   .drop("batch_id"))
@@ -159,14 +158,7 @@ def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, he
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:
-    """Whether there is anything at ``path``. Any other fault is an error."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException as fault:
-        if fault.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+    return ingest.read_if_there(spark, path, schema) is not None
 
 
 def read_partials(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -206,14 +198,6 @@ def full_refresh(spark: SparkSession, raw: RawTables, wh: Warehouse,
     return result
 
 
-def _day_filter(col: str, days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
 class IncrementalRefresh:
     """Bring the event fact and the daily summary up to date as streamed rows land.
 
@@ -274,7 +258,7 @@ class IncrementalRefresh:
         if not days:
             return
         spark, wh = self.spark, self.wh
-        partials = read_partials(spark, wh).where(_day_filter(DAY, days))
+        partials = read_partials(spark, wh).where(ingest.on_days(DAY, days))
         mult = None
         if self.with_batch:
             dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")

@@ -44,10 +44,6 @@ def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_metrics(ingest.landed_metrics(spark, land_topics(spark, root)))
 
 
-def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
-    return reports.consumer_lag(ingest.landed_metrics(spark, land_topics(spark, root)))
-
-
 def raw_union_events(spark: SparkSession, root: str) -> DataFrame:
     streamed = ingest.landed_events(spark, land_topics(spark, root))
     return reports.union_raw_events(read_table(spark, root, "raw_access_events"), streamed)

@@ -6,12 +6,16 @@ routed by topic and written as four tables under the landing folder:
 - ``events`` and ``health``: accepted rows plus message lineage,
   partitioned by event day and batch;
 - ``rejects``: refused messages with their reason, partitioned by batch;
-- ``metrics``: messages, written and rejected per topic and partition.
+- ``metrics``: messages, written and rejected per topic and partition, and the
+  newest offset of each partition so far.
 
 Every write replaces exactly the partitions of its own batch id, so a batch
 replayed after a failure overwrites its earlier attempt instead of adding to
 it. Messages that another batch has landed are left out. So each message, known
 by topic, partition and offset, lands exactly once.
+
+Files of accepted rows are merged by ``streaming.compaction``, so both tables are
+read through ``landed_rows``, which leaves out what a merge has replaced.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +54,10 @@ class Landing:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def compactions(self) -> str:
+        return f"{self.root}/compactions"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -63,6 +71,7 @@ EVENTS_SCHEMA = T.StructType([
     T.StructField("lon", T.DoubleType()),
     T.StructField("msg_topic", T.StringType()), T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()), T.StructField("msg_timestamp", T.TimestampNTZType()),
+    T.StructField("landed_in", T.LongType()),
     T.StructField("event_day", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 HEALTH_SCHEMA = T.StructType([
@@ -72,6 +81,7 @@ HEALTH_SCHEMA = T.StructType([
     T.StructField("is_online", T.BooleanType()),
     T.StructField("msg_topic", T.StringType()), T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()), T.StructField("msg_timestamp", T.TimestampNTZType()),
+    T.StructField("landed_in", T.LongType()),
     T.StructField("event_day", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 REJECTS_SCHEMA = T.StructType([
@@ -84,8 +94,13 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("messages", T.LongType()), T.StructField("written", T.LongType()),
     T.StructField("rejected", T.LongType()), T.StructField("first_offset", T.LongType()),
     T.StructField("last_offset", T.LongType()), T.StructField("last_timestamp", T.TimestampNTZType()),
+    T.StructField("newest_offset", T.LongType()), T.StructField("newest_timestamp", T.TimestampNTZType()),
     T.StructField("batch_id", T.LongType()),
 ])
+# Which merged rows hold for a day: those of ``generation``, and of batches after
+# ``upto``. They lie in the landed table under the negative generation number.
+COMPACTIONS_SCHEMA = "topic string, event_day date, generation long, upto long"
+LANDED_SCHEMAS = {EVENTS_TOPIC: EVENTS_SCHEMA, HEALTH_TOPIC: HEALTH_SCHEMA}
 
 
 def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -93,14 +108,63 @@ def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing. Any other fault is an error."""
+    try:
+        table = spark.read.schema(schema).parquet(path)
+        table.limit(0).collect()
+        return table
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def on_days(column: str, days: list) -> Column:
+    """Whether ``column`` is one of ``days``, of which one may be None. Never null."""
+    known = F.coalesce(F.col(column).isin([d for d in days if d is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in days else known
+
+
+def landed_rows(spark: SparkSession, landing: Landing, topic: str, other_than: int | None = None) -> DataFrame:
+    """All accepted rows of a topic with their lineage, event_day and the batch_id
+    that landed them. Files that a merge has replaced aren't opened, nor are those
+    of the batch ``other_than``, which may be about to be written again."""
+    rows = spark.read.schema(LANDED_SCHEMAS[topic]).parquet(landing.events if topic == EVENTS_TOPIC else landing.health)
+    merges = read_if_there(spark, landing.compactions, COMPACTIONS_SCHEMA)
+    newest: dict[tuple[int, int], list] = {}
+    if merges is not None:
+        last = F.max(F.struct("generation", "upto")).alias("last")
+        for day in merges.where(F.col("topic") == topic).groupBy("event_day").agg(last).collect():
+            newest.setdefault(tuple(day.last), []).append(day.event_day)
+    valid = ~on_days("event_day", [day for days in newest.values() for day in days]) & (F.col("batch_id") >= 0)
+    for (generation, upto), days in newest.items():
+        valid |= on_days("event_day", days) & ((F.col("batch_id") == -generation) | (F.col("batch_id") > upto))
+    batch = F.coalesce("landed_in", "batch_id")
+    if other_than is not None:
+        valid &= (F.col("batch_id") != other_than) & (batch != other_than)
+    return rows.where(valid).withColumn("batch_id", batch).drop("landed_in")
+
+
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def first_deliveries(decoded: DataFrame, batch_id: int, landing: Landing) -> DataFrame:
+def _newest_offsets(spark: SparkSession, landing: Landing, batch_id: int) -> dict[tuple[str, int], tuple]:
+    """The newest (offset, timestamp) of each topic partition before a batch. The
+    batch before it tells; only where that isn't there are all batches asked."""
+    before = read_if_there(spark, f"{landing.metrics}/batch_id={batch_id - 1}", METRICS_SCHEMA)
+    if before is None:
+        before = landed_metrics(spark, landing).where(F.col("batch_id") != batch_id)
+    newest = F.max(F.struct("newest_offset", "newest_timestamp")).alias("newest")
+    return {(r.topic, r.partition): tuple(r.newest) for r in before.groupBy("topic", "partition").agg(newest).collect()}
+
+
+def first_deliveries(decoded: DataFrame, batch_id: int, landing: Landing, newest: dict) -> DataFrame:
     """``decoded`` with each message once and without those that other batches landed.
 
-    Offsets normally rise from batch to batch. Landed rows are only read for
-    batches whose offset ranges overlap those of ``decoded``.
+    Offsets normally rise from batch to batch, beyond the ``newest`` so far. Only
+    if they don't are the landed rows of other batches read, and only of those
+    whose offset ranges overlap.
     """
     spark = decoded.sparkSession
     spans = decoded.groupBy("topic", "partition").agg(
@@ -110,16 +174,17 @@ def first_deliveries(decoded: DataFrame, batch_id: int, landing: Landing) -> Dat
         return decoded
     if any(s.repeated for s in spans):
         decoded = decoded.dropDuplicates(MESSAGE_KEY)
+    if not any((s.topic, s.partition) in newest and s.low <= newest[s.topic, s.partition][0] for s in spans):
+        return decoded
     ranges = spark.createDataFrame(spans, "topic string, partition int, low long, high long, repeated boolean")
     others = [r.batch_id for r in landed_metrics(spark, landing).where(F.col("batch_id") != batch_id)
               .join(ranges, ["topic", "partition"]).where("first_offset <= high and last_offset >= low")
               .select("batch_id").distinct().collect()]
     if not others:
         return decoded
-    accepted = [spark.read.schema(schema).parquet(path).select(
+    accepted = [landed_rows(spark, landing, topic, other_than=batch_id).select(
         F.col("msg_topic").alias("topic"), F.col("msg_partition").alias("partition"),
-        F.col("msg_offset").alias("offset"), "batch_id")
-        for path, schema in ((landing.events, EVENTS_SCHEMA), (landing.health, HEALTH_SCHEMA))]
+        F.col("msg_offset").alias("offset"), "batch_id") for topic in LANDED_SCHEMAS]
     refused = spark.read.schema(REJECTS_SCHEMA).parquet(landing.rejects).select(*MESSAGE_KEY, "batch_id")
     landed = accepted[0].unionByName(accepted[1]).unionByName(refused).where(F.col("batch_id").isin(others))
     return decoded.join(landed, MESSAGE_KEY, "left_anti")
@@ -129,22 +194,25 @@ def apply_batch(messages: DataFrame, batch_id: int, landing: Landing, after_batc
     """Decode and land one batch of messages, then call ``after_batch`` with what was new."""
     decoded = decode.decode_messages(messages).persist()
     try:
-        new = first_deliveries(decoded, batch_id, landing)
-        land_batch(new, batch_id, landing)
+        newest = _newest_offsets(messages.sparkSession, landing, batch_id)
+        new = first_deliveries(decoded, batch_id, landing, newest)
+        land_batch(new, batch_id, landing, newest)
         if after_batch is not None:
             after_batch(messages.sparkSession, batch_id, new)
     finally:
         decoded.unpersist()
 
 
-def land_batch(decoded: DataFrame, batch_id: int, landing: Landing) -> None:
-    """Write one decoded micro-batch to the landed tables (idempotent per batch)."""
+def land_batch(decoded: DataFrame, batch_id: int, landing: Landing, newest: dict) -> None:
+    """Write one decoded micro-batch to the landed tables (idempotent per batch).
+    The metrics come last, so a batch that has them has landed."""
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
+    landed_in = bid.alias("landed_in")
     events = decode.accepted_events(decoded, lineage=True)
-    _replace_partitions(events.select("*", calendar_date("created_at").alias("event_day"), bid),
+    _replace_partitions(events.select("*", landed_in, calendar_date("created_at").alias("event_day"), bid),
                         landing.events, "event_day", "batch_id")
     health = decode.accepted_health(decoded, lineage=True)
-    _replace_partitions(health.select("*", calendar_date("reported_at").alias("event_day"), bid),
+    _replace_partitions(health.select("*", landed_in, calendar_date("reported_at").alias("event_day"), bid),
                         landing.health, "event_day", "batch_id")
     _replace_partitions(decode.rejected(decoded).select("*", bid), landing.rejects, "batch_id")
     ok = F.col("reason").isNull()
@@ -154,7 +222,16 @@ def land_batch(decoded: DataFrame, batch_id: int, landing: Landing) -> None:
                     F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("rejected"),
                     F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                     F.max("timestamp").alias("last_timestamp")))
-    _replace_partitions(metrics.select("*", bid), landing.metrics, "batch_id")
+    # Partitions without new messages get a row too, to carry their newest offset on.
+    so_far = decoded.sparkSession.createDataFrame(
+        [(*key, *place) for key, place in newest.items()],
+        "topic string, partition int, old_offset long, old_timestamp timestamp_ntz")
+    newer = F.greatest(F.struct(F.col("last_offset").alias("o"), F.col("last_timestamp").alias("t")),
+                       F.struct(F.col("old_offset").alias("o"), F.col("old_timestamp").alias("t")))
+    metrics = metrics.join(F.broadcast(so_far), ["topic", "partition"], "full").select(
+        "topic", "partition", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("messages", "written", "rejected")],
+        "first_offset", "last_offset", "last_timestamp", newer.o.alias("newest_offset"), newer.t.alias("newest_timestamp"))
+    _replace_partitions(metrics.select("*", bid).coalesce(1), landing.metrics, "batch_id")
 
 
 def ensure_landing(spark: SparkSession, landing: Landing) -> None:
@@ -163,11 +240,7 @@ def ensure_landing(spark: SparkSession, landing: Landing) -> None:
                                 (landing.health, HEALTH_SCHEMA, ("event_day", "batch_id")),
                                 (landing.rejects, REJECTS_SCHEMA, ("batch_id",)),
                                 (landing.metrics, METRICS_SCHEMA, ("batch_id",))):
-        try:
-            spark.read.schema(schema).parquet(path).limit(0).collect()
-        except AnalysisException as fault:
-            if fault.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if read_if_there(spark, path, schema) is None:
             spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
 
 
@@ -203,13 +276,13 @@ def run_ingest(messages: DataFrame, landing: Landing, after_batch=None) -> None:
 
 
 def landed_events(spark: SparkSession, landing: Landing, lineage: bool = False) -> DataFrame:
-    df = spark.read.schema(EVENTS_SCHEMA).parquet(landing.events)
+    df = landed_rows(spark, landing, EVENTS_TOPIC)
     cols = list(decode.EVENT_COLUMNS) + (list(decode.LINEAGE_COLUMNS) if lineage else [])
     return df.select(*cols)
 
 
 def landed_health(spark: SparkSession, landing: Landing, lineage: bool = False) -> DataFrame:
-    df = spark.read.schema(HEALTH_SCHEMA).parquet(landing.health)
+    df = landed_rows(spark, landing, HEALTH_TOPIC)
     cols = list(decode.HEALTH_COLUMNS) + (list(decode.LINEAGE_COLUMNS) if lineage else [])
     return df.select(*cols)
 
@@ -228,6 +301,3 @@ def ingest_metrics(metrics: DataFrame) -> DataFrame:
             .agg(F.sum("messages").cast("bigint").alias("messages"),
                  F.sum("written").cast("bigint").alias("written"),
                  F.sum("rejected").cast("bigint").alias("rejected")))
-
-
-TOPICS = (EVENTS_TOPIC, HEALTH_TOPIC)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingewatch.functions import calendar_date, seconds_between
@@ -81,44 +81,30 @@ def offline_transitions(health: DataFrame, slice_rows: int | None = None) -> Dat
                     F.col("reported_at").alias("last_online_at")))
 
 
-def consumer_lag(metrics: DataFrame) -> DataFrame:
-    """How far ingestion trailed the newest offset of each topic partition.
+def newest_offsets(messages: DataFrame) -> DataFrame:
+    """The newest message of each topic partition: source_offset and source_timestamp."""
+    newest = F.max(F.struct("offset", "timestamp"))
+    return messages.groupBy("topic", "partition").agg(newest.alias("n")).select(
+        "topic", "partition", F.col("n.offset").alias("source_offset"), F.col("n.timestamp").alias("source_timestamp"))
 
-    For every micro-batch and partition it touched: the last offset ingested so
-    far, the newest offset the partition had received by the time of the
-    newest message of that batch, and the gap in messages and in seconds of
-    message time. Arrivals and batch checkpoints are merged into one time line
-    per partition, so a running maximum gives the newest offset at each point.
+
+def consumer_lag(metrics: DataFrame, source: DataFrame) -> DataFrame:
+    """How far ingestion trails the ``source`` (see ``newest_offsets``) after each
+    micro-batch and for each topic partition.
+
+    lag_messages counts offsets still to be read, lag_seconds the message time
+    between the newest one read and the newest there is. A partition of which
+    nothing was read yet lags by all it has, counted from offset 0, and its
+    seconds are null.
     """
-    per = metrics.select("batch_id", "topic", "partition", "last_offset", "last_timestamp")
-    upto = Window.partitionBy("topic", "partition").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    horizon = metrics.groupBy("batch_id").agg(F.max("last_timestamp").alias("batch_time"))
-    checkpoints = (per.select("batch_id", "topic", "partition",
-                              F.max("last_offset").over(upto).alias("ingested_offset"),
-                              F.max("last_timestamp").over(upto).alias("ingested_until"))
-                   .join(horizon, "batch_id")
-                   .select("topic", "partition", F.col("batch_time").alias("_t"),
-                           F.lit(1).alias("_kind"), "batch_id", "ingested_offset",
-                           "ingested_until", F.lit(None).cast("bigint").alias("_offset"),
-                           F.lit(None).cast("timestamp_ntz").alias("_arrived")))
-    arrivals = per.select("topic", "partition", F.col("last_timestamp").alias("_t"),
-                          F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("batch_id"),
-                          F.lit(None).cast("bigint").alias("ingested_offset"),
-                          F.lit(None).cast("timestamp_ntz").alias("ingested_until"),
-                          F.col("last_offset").alias("_offset"),
-                          F.col("last_timestamp").alias("_arrived"))
-    line = Window.partitionBy("topic", "partition").orderBy("_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    merged = (arrivals.unionByName(checkpoints)
-              .withColumn("_newest", F.max(F.struct("_offset", "_arrived")).over(line))
-              .where(F.col("_kind") == 1))
-    return merged.select(
-        "batch_id", "topic", "partition", "ingested_offset",
-        F.col("_newest._offset").alias("newest_offset"),
-        F.greatest(F.col("_newest._offset") - F.col("ingested_offset"), F.lit(0)).alias("lag_messages"),
-        F.greatest(seconds_between("_newest._arrived", "ingested_until"), F.lit(0.0))
-         .alias("lag_seconds"))
+    steps = metrics.select("batch_id", "topic").distinct().join(source, "topic")
+    read = metrics.select("batch_id", "topic", "partition", F.col("newest_offset").alias("ingested_offset"), "newest_timestamp")
+    behind = F.col("source_offset") - F.coalesce("ingested_offset", F.lit(-1))
+    seconds = F.greatest(seconds_between("source_timestamp", "newest_timestamp"), F.lit(0.0))
+    return steps.join(read, ["batch_id", "topic", "partition"], "left").select(
+        "batch_id", "topic", "partition", "ingested_offset", F.col("source_offset").alias("newest_offset"),
+        F.greatest(behind, F.lit(0)).alias("lag_messages"),
+        F.when(F.col("newest_timestamp").isNotNull(), seconds).alias("lag_seconds"))
 
 
 def raw_row_counts(parts: dict[str, list[DataFrame]]) -> DataFrame:

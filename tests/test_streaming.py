@@ -132,32 +132,24 @@ def test_incremental_refresh_equals_full_recompute(spark, data_dir):
     assert published() == streamed
 
 
-def test_consumer_lag_matches_a_plain_recount(spark, data_dir):
+def test_consumer_lag(spark):
+    """Hand-worked: partition 0 is read in three steps, 1 late and 2 never."""
     from hingewatch.streaming import reports
 
-    root = f"{data_dir}/sf0.001"
-    run = new_run_dir(spark, "test-lag")
-    folder = f"{run}/topic"
-    _topic_files(spark, root, folder, parts=4)
-    landing = ingest.Landing(f"{run}/landing")
-    ingest.run_ingest(recorded_stream(spark, f"{folder}/*", max_files_per_trigger=1), landing)
-    metrics = ingest.landed_metrics(spark, landing)
-    rows = [r.asDict() for r in metrics.collect()]
-    assert len({r["batch_id"] for r in rows}) == 4
-    got = {(r.batch_id, r.topic, r.partition): r for r in reports.consumer_lag(metrics).collect()}
-    for r in rows:
-        b, key = r["batch_id"], (r["topic"], r["partition"])
-        mine = [x for x in rows if (x["topic"], x["partition"]) == key]
-        upto = [x for x in mine if x["batch_id"] <= b]
-        ingested = max(x["last_offset"] for x in upto)
-        until = max(x["last_timestamp"] for x in upto)
-        batch_time = max(x["last_timestamp"] for x in rows if x["batch_id"] == b)
-        newest = max(((x["last_offset"], x["last_timestamp"]) for x in mine
-                      if x["last_timestamp"] <= batch_time))
-        g = got[(b,) + key]
-        assert (g.ingested_offset, g.newest_offset) == (ingested, newest[0])
-        assert g.lag_messages == max(newest[0] - ingested, 0)
-        assert g.lag_seconds == max((newest[1] - until).total_seconds(), 0.0)
+    t = dt.datetime(2026, 2, 1)
+    rows = [_msg("access-events", b"{}", part, offset, t + dt.timedelta(seconds=10 * offset))
+            for part, offsets in ((0, range(10)), (1, range(4)), (2, range(3))) for offset in offsets]
+    messages = spark.createDataFrame(rows, schemas.DEVICE_MESSAGES)
+    landing = ingest.Landing(new_run_dir(spark, "test-lag"))
+    ingest.ensure_landing(spark, landing)
+    for batch, taken in enumerate(("partition = 0 and offset < 3", "partition = 0 and offset between 3 and 6",
+                                   "partition = 0 and offset > 6 or partition = 1 and offset < 2")):
+        ingest.apply_batch(messages.where(taken), batch, landing)
+    lag = reports.consumer_lag(ingest.landed_metrics(spark, landing), reports.newest_offsets(messages))
+    assert {(r.batch_id, r.partition): (r.lag_messages, r.lag_seconds) for r in lag.collect()} == {
+        (0, 0): (7, 70.0), (0, 1): (4, None), (0, 2): (3, None),
+        (1, 0): (3, 30.0), (1, 1): (4, None), (1, 2): (3, None),
+        (2, 0): (0, 0.0), (2, 1): (2, 20.0), (2, 2): (3, None)}
 
 
 def _msg(topic, value, partition, offset, ts):
