@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingewatch import schemas
+from hingewatch.operators import cleaning
 from hingewatch.operators.filters import Filters
 from hingewatch.plans import refresh
 from hingewatch.plans.models import models
@@ -78,6 +79,17 @@ def stream_device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def clean_access_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw events into a new warehouse; return what passed the checks.
+    The other rows are stored beside it, with their reasons."""
+    wh = _warehouse(spark, "clean-events")
+    raw = load_raw(spark, root)
+    clean, refused = cleaning.clean_access_events(raw.events, raw.devices)
+    refused.write.parquet(wh.refused("raw_access_events"))
+    clean.write.parquet(wh.raw("raw_access_events"))
+    return spark.read.parquet(wh.raw("raw_access_events"))
+
+
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export raw health as headered CSV and read it back by header name."""
     folder = f"{new_run_dir(spark, 'csv-export')}/raw_device_health"

@@ -37,6 +37,10 @@ class Warehouse:
     def raw(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
 
+    def refused(self, name: str) -> str:
+        """Lines or rows that couldn't become part of a raw table."""
+        return f"{self.root}/refused/{name}"
+
     def mart(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
@@ -82,14 +86,18 @@ def load_raw_tables(spark: SparkSession, raw: RawTables, wh: Warehouse) -> None:
     sources = {"raw_households": raw.households, "raw_devices": raw.devices,
                "raw_access_events": raw.events, "raw_device_health": raw.health}
     for name, df in sources.items():
-        schema = schemas.RAW_SCHEMAS[name]
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if name in _RAW_DAY_COLUMN:
-            table_reload(typed.withColumn(DAY, calendar_date(_RAW_DAY_COLUMN[name]))
-                         .hint("rebalance", DAY), wh.raw(name), (DAY,))
-        else:
-            table_ensure(spark, wh.raw(name), schema)
-            table_reload(typed, wh.raw(name))
+        _store_raw(spark, name, df, wh)
+
+
+def _store_raw(spark: SparkSession, name: str, df: DataFrame, wh: Warehouse) -> None:
+    schema = schemas.RAW_SCHEMAS[name]
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if name in _RAW_DAY_COLUMN:
+        table_reload(typed.withColumn(DAY, calendar_date(_RAW_DAY_COLUMN[name]))
+                     .hint("rebalance", DAY), wh.raw(name), (DAY,))
+    else:
+        table_ensure(spark, wh.raw(name), schema)
+        table_reload(typed, wh.raw(name))
 
 
 @dataclass
@@ -336,6 +344,22 @@ def merge_device_dimension_table(spark: SparkSession, path: str, changes: DataFr
      .partitionBy("device_bucket").parquet(path))
 
 
+def load_checked_csv(spark: SparkSession, path: str, name: str, wh: Warehouse, multi_line: bool = True) -> None:
+    """Replace one typed raw table by the lines of a CSV folder that fit it, and
+    the table of refused lines beside it by the others, with the columns at fault.
+    No line is lost, and loading again leaves one copy.
+
+    Turn ``multi_line`` off for large files without line breaks in their cells, so
+    that each is read by several tasks.
+    """
+    from hingewatch.sources.csv import csv_checked
+
+    configure(spark)
+    loaded, refused = csv_checked(spark, path, schemas.RAW_SCHEMAS[name], multi_line)
+    table_reload(refused, wh.refused(name))
+    _store_raw(spark, name, loaded, wh)
+
+
 def load_raw_csv(spark: SparkSession, folders: dict[str, str], wh: Warehouse) -> DataFrame:
     """Load headered CSV landing folders into the warehouse's typed raw tables.
 

@@ -16,8 +16,8 @@ from hingewatch.operators.dimensions import dim_device as build_dim_device
 from hingewatch.session import configure, new_run_dir
 from hingewatch.sources.messages import table_stream
 from hingewatch.sources.tables import read_table
-from hingewatch.streaming import ingest, reports, stateful
-from hingewatch.streaming.decode import EVENT_COLUMNS, HEALTH_COLUMNS
+from hingewatch.streaming import ingest, inventory, open_doors, reports, stateful
+from hingewatch.streaming.decode import EVENT_COLUMNS, HEALTH_COLUMNS, decode_messages
 
 
 def land_topics(spark: SparkSession, root: str, after_batch=None) -> ingest.Landing:
@@ -74,6 +74,22 @@ def stream_offline_transitions(spark: SparkSession, root: str) -> DataFrame:
     return reports.offline_transitions(ingest.landed_health(spark, landing, lineage=True))
 
 
+def message_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.message_schema_inventory(read_table(spark, root, "device_messages"))
+
+
+def doors_left_open(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for doors open half an hour or longer, kept while the topics land."""
+    configure(spark)
+    run = new_run_dir(spark, "doors")
+    landing = ingest.Landing(f"{run}/landing")
+    watch = open_doors.DoorWatch(landing, run)
+    # The empty batch makes the tables of a topic without messages.
+    watch(spark, -1, decode_messages(read_table(spark, root, "device_messages").limit(0)))
+    ingest.run_ingest(table_stream(spark, root), landing, after_batch=watch)
+    return spark.read.parquet(watch.alerts)
+
+
 def _run_state(spark: SparkSession, job: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
     configure(spark)
     stateful.configure_state_store(spark)

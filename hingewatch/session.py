@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Messages may repeat a key inside a nested object; they are read all the same.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Bounds what a Python worker holds when rows are long.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }

@@ -30,7 +30,7 @@ LINEAGE_COLUMNS = ("msg_topic", "msg_partition", "msg_offset", "msg_timestamp")
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _JSON_MAP = T.MapType(T.StringType(), T.StringType())
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _has(key: str) -> Column:
@@ -73,6 +73,19 @@ def _missing_key_rules(keys) -> list[tuple[Column, str]]:
     return [(_has(k), f"missing key {k}") for k in keys]
 
 
+def json_object_text() -> Column:
+    """The message's value as text if it is valid UTF-8 and exactly one JSON object,
+    or NULL."""
+    text = F.col("value").cast("string")
+    # from_json reads the first object and ignores what follows it. In an array
+    # with the value's hash behind it, the hash comes second only if the value is
+    # exactly one JSON value.
+    mark = F.md5("value")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == mark)
+    return F.when(F.is_valid_utf8(text) & one_object, text)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded event or health fields and ``reason``.
 
@@ -81,13 +94,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    # from_json reads the first object and ignores what follows it. In an array
-    # with the value's hash behind it, the hash comes second only if the value is
-    # exactly one JSON value.
-    mark = F.md5("value")
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
-    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == mark)
-    obj = F.when(utf8 & one_object, F.from_json(text, _JSON_MAP, _STRICT))
+    obj = F.from_json(json_object_text(), _JSON_MAP, STRICT_JSON)
     topic = F.col("topic")
     base = messages.select("topic", "partition", "offset", "timestamp", "value",
                            utf8.alias("_utf8"), obj.alias("_obj")).select(
