@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingewatch.llm.words import row_groups
+from hingewatch.llm.words import row_groups, small_batches
 
 # Scripts by ranges of code points, last included.
 SCRIPTS = [
@@ -82,6 +82,34 @@ class LanguageModel:
         scores = np.add.reduceat(self.triples[slots], starts, axis=0)
         return scores + self.scripts[scripts[starts]], np.diff(starts, append=len(slots)), places[starts]
 
+    def long_labels(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``best_labels`` of a text whose scores are too many to hold at once,
+        lengths and places of its words. Only the totals before each block of
+        words are kept; from the last block on, each is scored once more."""
+        slots, scripts, places, starts = triples(text)
+        ends, letters = np.append(starts[1:], len(slots)), max(1, HELD_SCORES // len(self.languages))
+        cuts = [0]
+        while cuts[-1] < len(starts):
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, starts[cuts[-1]] + letters, "right"))))
+
+        def scores(first: int, end: int) -> np.ndarray:
+            own = self.scripts[scripts[starts[first:end]]]
+            if end - first > 1:
+                return own + np.add.reduceat(self.triples[slots[starts[first] : ends[end - 1]]], starts[first:end] - starts[first], axis=0)
+            pieces = range(starts[first], ends[first], letters)
+            return own + sum(self.triples[slots[i : min(i + letters, ends[first])]].sum(axis=0) for i in pieces)
+
+        totals = [np.zeros(len(self.languages), np.float64)]
+        for first, end in zip(cuts, cuts[1:]):
+            totals.append(_follow(scores(first, end), totals[-1])[0])
+        out, label = np.empty(len(starts), np.int32), int(totals[-1].argmax())
+        for first, end, total in reversed(list(zip(cuts, cuts[1:], totals))):
+            _, changed, before = _follow(scores(first, end), total)
+            for at in range(end - first - 1, -1, -1):
+                out[first + at] = label
+                label = int(before[at]) if changed[at, label] else label
+        return out, ends - starts, places[starts]
+
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on ``labelled`` (text, lang): all rows of a language that has up to
@@ -121,6 +149,18 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), fits.astype(np.float32))
 
 
+def _follow(scores: np.ndarray, total: np.ndarray, change: float = CHANGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best total of each label after some words of one text, where a change of
+    label paid off before each word, and from which label."""
+    changed, before = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int32)
+    for at, own in enumerate(scores):
+        before[at] = total.argmax()
+        other = total[before[at]] - change
+        changed[at] = total < other
+        total = np.maximum(total, other) + own
+    return total, changed, before
+
+
 def best_labels(scores: np.ndarray, lengths: np.ndarray, change: float = CHANGE) -> np.ndarray:
     """Viterbi labels of the words of many texts at once. ``scores`` holds the
     words of one text after the other, ``lengths`` how many each text has."""
@@ -166,11 +206,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shares_type = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def label(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[list[dict], list[dict]]]:
+        """Spans and shares of texts, given the scores of their words, or the labels."""
         names = shared.value.languages
         n_words = np.array([len(h[1]) for h in held], np.int64)
         scores, lengths, places = (np.concatenate(part) for part in zip(*held))
+        best = best_labels(scores, n_words) if scores.ndim == 2 else scores
         # Words with equal labels in one text are a span.
-        labels = np.repeat(np.arange(len(held)), n_words) * len(names) + best_labels(scores, n_words)
+        labels = np.repeat(np.arange(len(held)), n_words) * len(names) + best
         first = np.flatnonzero(np.diff(labels, prepend=-1))
         last = np.append(first[1:], len(labels))[: len(first)] - 1
         letters = np.diff(np.append(0, np.cumsum(lengths))[np.append(first, len(labels))])
@@ -182,14 +224,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 for own, row in zip(spans, shares)]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, held, size = [], [], 0
-            for text in batch.column(text_at):
-                held.append(shared.value.word_scores(text.as_py() or ""))
-                size += held[-1][0].size
-                if size > HELD_SCORES:
+            for value in batch.column(text_at):
+                text = value.as_py() or ""
+                long = len(text) * len(shared.value.languages) > HELD_SCORES
+                if held and (long or size > HELD_SCORES):
                     found += label(held)
                     held, size = [], 0
+                if long:
+                    found += label([shared.value.long_labels(text)])
+                else:
+                    held.append(shared.value.word_scores(text))
+                    size += held[-1][0].size
             if held:
                 found += label(held) if shared.value.languages else [([], [])] * len(held)
             new = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((spans_type, shares_type))]

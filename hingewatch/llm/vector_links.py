@@ -17,20 +17,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from hingewatch.llm.components import connected_components
 from hingewatch.llm.storage import written
+from hingewatch.llm.words import small_batches
 
 # Vectors at home in one tile, about, and how many visitors meet them at a time.
 HOME_VECTORS = 4096
 VISITORS = 2048
-MOST_CELLS = 1024
+MOST_CELLS = 16_384
 SLACK = 1e-9
+# Distances between cells are rounded more coarsely; a visit too many does no harm.
+REACH_SLACK = 1e-7
 
 
-def unit_rows(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Ids and unit vectors of a batch (id, vector) by vector length, without
-    vectors that are null, zero or hold a null or non-finite number."""
+def unit_rows(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, unit vectors and vectors as given of a batch (id, vector) by vector
+    length, without those that are null, zero or hold a null or non-finite number."""
     vectors, by_length = batch.column(1), {}
     for row, vector in enumerate(vectors):
         if vector.is_valid and len(vector):
@@ -38,15 +42,21 @@ def unit_rows(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]
     out = {}
     for length, rows in by_length.items():
         flat = vectors.take(pa.array(rows)).flatten()
-        x = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
-        with np.errstate(all="ignore"):
-            x = x / np.abs(x).max(axis=1, keepdims=True)
-            x = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+        given = flat.to_numpy(zero_copy_only=False).reshape(-1, length)
+        x = unit(given)
         good = np.isfinite(x).all(axis=1)
-        out[length] = batch.column(0).take(pa.array(rows)).to_numpy()[good], x[good]
+        out[length] = batch.column(0).take(pa.array(rows)).to_numpy()[good], x[good], given[good]
     return out
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """The rows of ``x`` at length 1, in double precision."""
+    x = x.astype(np.float64)
+    with np.errstate(all="ignore"):
+        x = x / np.abs(x).max(axis=1, keepdims=True)
+        return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+
+
 def rotation(length: int) -> np.ndarray:
     """The same random rotation on every machine."""
     return np.linalg.qr(np.random.default_rng(length).standard_normal((length, length)))[0]
@@ -55,21 +65,25 @@ def rotation(length: int) -> np.ndarray:
 class Blocks:
     """Blocks of rotated vectors of one length, with their share of the distance."""
 
-    def __init__(self, length: int, blocks: int, cosine: float) -> None:
+    def __init__(self, length: int, blocks: int, cosine: float, pivots: np.ndarray | None = None) -> None:
         self.turn = rotation(length)
+        self.pivots = None if pivots is None else pivots @ self.turn
         self.parts = [p for p in np.array_split(np.arange(length), blocks) if len(p)]
         self.budgets = [(2 - 2 * cosine) * len(p) / length + SLACK for p in self.parts]
 
-    def visits(self, x: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def visits(self, x: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each block: every vector's home cell, and which cells it reaches."""
-        x, pivots = x @ self.turn, pivots @ self.turn
+        x = x @ self.turn
         for k, part in enumerate(self.parts):
-            p = pivots[:, part]
-            away = (x[:, part] ** 2).sum(axis=1)[:, None] + (p**2).sum(axis=1) - 2 * x[:, part] @ p.T
+            p = self.pivots[:, part]
+            away = _squares_apart(x[:, part], p)
             home = away.argmin(axis=1)
-            apart = np.sqrt(((p[:, None] - p[None]) ** 2).sum(axis=2))
-            reach = 2 * np.sqrt(self.budgets[k]) * apart[home]
-            yield k, home, away - away[np.arange(len(x)), home][:, None] <= reach + SLACK
+            reach = 2 * np.sqrt(self.budgets[k]) * np.sqrt(np.maximum(0, _squares_apart(p[home], p)))
+            yield k, home, away - away[np.arange(len(x)), home][:, None] <= reach + REACH_SLACK
+
+
+def _squares_apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return (x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1) - 2 * x @ y.T
 
 
 class Tile:
@@ -126,8 +140,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link
     with nothing, nor do vectors of different length or without a vec_id. Rows
-    that repeat a vec_id are one vector and aren't counted as each other's links.
-    Other columns are ignored.
+    that repeat a vec_id are one vector, the least of theirs, and get the same
+    result each. Other columns are ignored.
 
     Cells and their number follow the number of vectors. A cell with many at
     home is cut into slices, each of which all its visitors meet, so memory stays
@@ -135,50 +149,59 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
     found; the pairs of a large group never leave its tile.
     """
     rows = vectors.select("vec_id", "embedding")
-    usable = rows.where("vec_id is not null and size(embedding) > 0")
+    number = "float" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "double"
+    usable = written(_once(rows.where("vec_id is not null and size(embedding) > 0").select(
+        "vec_id", F.col("embedding").cast(f"array<{number}>"))), "vectors-to-link")
     spark = vectors.sparkSession
     cells = min(MOST_CELLS, -(-usable.count() // HOME_VECTORS))
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).toArrow()
     pivots = {}
     for batch in sample.to_batches():
-        for length, (_, x) in unit_rows(batch).items():
+        for length, (_, x, _) in unit_rows(batch).items():
             pivots[length] = np.concatenate([pivots.get(length, x[:0]), x])
     shape = spark.sparkContext.broadcast(pivots)
 
-    def cells_of(length: int) -> np.ndarray:
-        found = shape.value.get(length)
-        return found if found is not None and len(found) else np.zeros((1, length))
+    def all_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """(length, ids, vectors as given, block, home, reached) of all vectors."""
+        known: dict[int, Blocks] = {}
+        for batch in small_batches(batches):
+            for length, (ids, x, given) in unit_rows(batch).items():
+                if length not in known:
+                    found = shape.value.get(length)
+                    cells = found if found is not None and len(found) else np.zeros((1, length))
+                    known[length] = Blocks(length, blocks, cosine, cells)
+                for visit in known[length].visits(x):
+                    yield length, ids, given, *visit
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, (_, x) in unit_rows(batch).items():
-                for k, home, _ in Blocks(length, blocks, cosine).visits(x, cells_of(length)):
-                    cell, n = np.unique(home, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(cell), v)) for v in (length, k)] + [pa.array(cell), pa.array(n)],
-                        ["length", "block", "cell", "n"])
+        for length, _, _, k, home, _ in all_visits(batches):
+            cell, n = np.unique(home, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(cell), v)) for v in (length, k)] + [pa.array(cell), pa.array(n)],
+                ["length", "block", "cell", "n"])
 
     at_home = (usable.mapInArrow(count, "length long, block long, cell long, n long")
                .groupBy("length", "block", "cell").agg(F.sum("n").alias("n")).where(F.col("n") > HOME_VECTORS))
     slices = spark.sparkContext.broadcast({(r[0], r[1], r[2]): -(-r[3] // HOME_VECTORS) for r in at_home.collect()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, (ids, x) in unit_rows(batch).items():
-                for k, home, reached in Blocks(length, blocks, cosine).visits(x, cells_of(length)):
-                    for cell in np.flatnonzero(reached.any(axis=0)).tolist():
-                        there = np.flatnonzero(reached[:, cell])
-                        parts = slices.value.get((length, k, cell), 1)
-                        for part in range(parts):
-                            visiting = (home[there] != cell) | (ids[there] % parts != part)
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array([f"{length}/{k}/{cell}/{part}"] * len(there)), pa.array(visiting),
-                                 pa.array(ids[there]), pa.array([v.tobytes() for v in x[there]], pa.binary())],
-                                ["tile", "visiting", "id", "x"])
+        for length, ids, given, k, home, reached in all_visits(batches):
+            packed, tiles, rows, visiting = [v.tobytes() for v in given], [], [], []
+            for cell in np.flatnonzero(reached.any(axis=0)).tolist():
+                there = np.flatnonzero(reached[:, cell])
+                parts = slices.value.get((length, k, cell), 1)
+                for part in range(parts):
+                    tiles += [f"{length}/{k}/{cell}/{part}"] * len(there)
+                    rows += there.tolist()
+                    visiting.append((home[there] != cell) | (ids[there] % parts != part))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tiles), pa.array(np.concatenate(visiting)), pa.array(ids[rows]),
+                     pa.array([packed[r] for r in rows], pa.binary())], ["tile", "visiting", "id", "x"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, name = None, None
-        for key, visiting, ids, x in _parts(batches):
+        for key, visiting, ids, x in _parts(batches, np.float32 if number == "float" else np.float64):
             if key != name:
                 if tile:
                     yield counted(tile)
@@ -227,8 +250,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, np.ndarray, np.ndarray]]:
-    """Neighbouring rows of one tile and role, as ids and a matrix."""
+def _once(vectors: DataFrame) -> DataFrame:
+    """One row for each vec_id. Only repeated ones are grouped with their vectors."""
+    again = vectors.groupBy("vec_id").count().where("count > 1").select("vec_id")
+    least = vectors.join(again, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return vectors.join(again, "vec_id", "left_anti").unionByName(least)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], number: type) -> Iterator[tuple[str, bool, np.ndarray, np.ndarray]]:
+    """Neighbouring rows of one tile and role, as ids and a matrix of unit vectors.
+    The vectors travel as they were given, in single precision if they can."""
     for batch in batches:
         for start in range(0, batch.num_rows, VISITORS):
             rows = batch.slice(start, VISITORS)
@@ -236,4 +267,4 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, np.nd
             ids, x = rows.column(2).to_numpy(), rows.column(3).to_pylist()
             cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
             for a, b in zip(cuts, cuts[1:]):
-                yield *keys[a], ids[a:b], np.frombuffer(b"".join(x[a:b])).reshape(b - a, -1)
+                yield *keys[a], ids[a:b], unit(np.frombuffer(b"".join(x[a:b]), number).reshape(b - a, -1))

@@ -65,4 +65,15 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert [found[i] for i in range(300)] == list(zip(near.sum(axis=1), group))
+    single = spark.createDataFrame([(i, v) for i, v in rows if i < 300], "vec_id long, embedding array<float>")
+    assert vector_links.link_vectors(single).agg({"n_links": "sum"}).first()[0] == near.sum()
     assert [found[i] for i in range(300, 307)] == [(0, 300), (0, 301), (0, 302), (1, 303), (1, 303), (0, 305), (0, 306)]
+
+
+def test_repeated_vectors_are_one(spark):
+    rows = [(1, [1.0, 0.0], "x"), (1, [1.0, 0.0], "y"), (2, [1.0, 0.01], "x"), (3, [0.0, 1.0], "x"), (None, [1.0, 0.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, tile string")
+    found = vector_links.link_vectors(table)
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in found.collect()) == [
+        (0, 0, None), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
+    assert vector_links.link_vectors(table.limit(0)).count() == 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 import string
 
+import numpy as np
 import pytest
 
 from hingewatch.llm import (decontamination, language_spans, ngram_join, packing, quality_score, secret_scan,
@@ -179,6 +181,27 @@ def test_language_spans_of_mixed_text(spark):
     assert [(x.lang, x.share) for x in rows[0].languages] == [("en", letters[0] / sum(letters)), ("de", letters[1] / sum(letters))]
 
 
+def test_labels_equal_trying_all_of_them():
+    draw = np.random.default_rng(6)
+    for words in range(1, 7):
+        scores = draw.normal(0, 9, (words, 3)).astype(np.float32)
+        ways = list(itertools.product(range(3), repeat=words))
+        worth = [sum(scores[i, k] for i, k in enumerate(way)) - language_spans.CHANGE * sum(a != b for a, b in zip(way, way[1:])) for way in ways]
+        assert tuple(language_spans.best_labels(scores, np.array([words]))) == ways[int(np.argmax(worth))]
+
+
+def test_long_texts_get_the_same_languages(spark, monkeypatch):
+    words = {"en": "the and of this with from that have", "de": "der und nicht mit ein auch werden schön"}
+    model = language_spans.fit_language_model(spark.createDataFrame([(t, k) for k, t in words.items()] * 50, "text string, lang string"))
+    texts = [" ".join(RANDOM.choice([words["en"], words["de"]]) for _ in range(40)), "x" * 900, "1 " * 900, "und " * 300, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    short = language_spans.identify_languages(table, model).collect()
+    monkeypatch.setattr(language_spans, "HELD_SCORES", 200)
+    slots = [model.long_labels(t)[0].tolist() for t in texts]
+    assert slots == [language_spans.best_labels(s := model.word_scores(t)[0], np.array([len(s)])).tolist() if t else [] for t in texts]
+    assert language_spans.identify_languages(table, model).collect() == short
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
