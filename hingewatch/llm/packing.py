@@ -9,6 +9,7 @@ long before the others. When no example fits whole, one is cut to fill the rest.
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -45,18 +46,24 @@ def pack(examples: Iterable[tuple[object, int, int]], limits: Limits) -> Iterato
     tokens are left to fill, hold a power of two.
     """
     room = np.array([limits.tokens, limits.segments, limits.loss_tokens])
-    coming, open_, needs = iter(examples), [], np.zeros((IN_VIEW, 3), np.int64)
-    more = True
+    coming, open_, needs = (e for e in examples if e[1]), [], np.zeros((IN_VIEW, 3), np.int64)
+    waiting: deque[tuple[object, int, int]] = deque()
 
     def refill() -> None:
-        nonlocal more
-        while more and len(open_) < IN_VIEW:
-            example = next(coming, None)
+        while len(open_) < IN_VIEW:
+            example = waiting.popleft() if waiting else next(coming, None)
             if example is None:
-                more = False
-            elif example[1]:
-                needs[len(open_)] = example[1], 1, max(0, example[1] - example[2])
-                open_.append([example[0], 0])
+                break
+            needs[len(open_)] = example[1], 1, max(0, example[1] - example[2])
+            open_.append([example[0], 0])
+
+    def tokens_ahead() -> int:
+        """Tokens still to be packed, or at least enough for a sequence."""
+        ahead = int(needs[: len(open_), 0].sum()) + sum(e[1] for e in waiting)
+        while ahead < limits.tokens and (example := next(coming, None)):
+            waiting.append(example)
+            ahead += example[1]
+        return ahead
 
     def take(at: int, length: int) -> tuple[object, int, int]:
         example, start = open_[at]
@@ -73,9 +80,9 @@ def pack(examples: Iterable[tuple[object, int, int]], limits: Limits) -> Iterato
     refill()
     while open_:
         left, sequence = room.copy(), []
-        if not more:
-            rest = int(needs[: len(open_), 0].sum())
-            left[0] = min(limits.tokens, 1 << (rest.bit_length() - 1))
+        ahead = tokens_ahead()
+        if ahead < limits.tokens:
+            left[0] = 1 << (ahead.bit_length() - 1)
         while open_ and left.min() > 0:
             view = needs[: len(open_)]
             match = (view / room) @ (left / room)
