@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hingewatch.functions import (
     fixed_decimals, grouped_thousands, mean_or_zero, percent_or_zero, safe_percent,
 )
+from hingewatch.operators.filters import filter_present
 
 def row_count(events: DataFrame):
     """Rows represented: a plain count, or the sum of a pre-counted ``rows`` weight."""
@@ -105,7 +106,7 @@ def failure_rate_by_firmware(daily: DataFrame) -> DataFrame:
 
 def battery_by_device_type(daily: DataFrame) -> DataFrame:
     """Mean of device-day battery means per type; types without readings drop out."""
-    return (daily.where(F.col("device_type").isNotNull() & F.col("avg_battery_pct").isNotNull())
+    return (filter_present(daily, ["device_type", "avg_battery_pct"])
             .groupBy("device_type")
             .agg(F.avg("avg_battery_pct").alias("avg_battery_pct")))
 

@@ -123,4 +123,10 @@ def fleet_report(spark: SparkSession, root: str, filters: Filters | None = None)
     counts = m.events_wide_counts(F.to_date("event_ts").alias("event_date"), "event_type",
                                   "trigger_source")
     sections = build_fleet_report(m.daily_wide, m.events_wide, filters, counts)
-    return report_payload(sections)
+    path = f"{new_run_dir(spark, 'fleet-report')}/sections"
+    try:
+        report_payload(sections).write.parquet(path)
+    finally:
+        for shared in sections["_cached"]:
+            shared.unpersist()
+    return spark.read.parquet(path)

@@ -90,13 +90,17 @@ def doors_left_open(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(watch.alerts)
 
 
-def _run_state(spark: SparkSession, job: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
+def _run_log(spark: SparkSession, job: str, aggregated: DataFrame) -> tuple[str, T.StructType]:
+    """Run a stateful aggregation; return where its change log is, and its schema."""
     configure(spark)
     stateful.configure_state_store(spark)
     run = new_run_dir(spark, job)
-    log = f"{run}/changes"
-    stateful.run_change_log(aggregated, log, f"{run}/_checkpoint")
-    schema = T.StructType(list(aggregated.schema.fields) + [T.StructField("batch_id", T.LongType())])
+    stateful.run_change_log(aggregated, f"{run}/changes", f"{run}/_checkpoint")
+    return f"{run}/changes", T.StructType([*aggregated.schema.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _run_state(spark: SparkSession, job: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
+    log, schema = _run_log(spark, job, aggregated)
     return stateful.current_state(spark, log, keys, schema)
 
 
@@ -128,38 +132,41 @@ def stream_failure_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
     return stateful.with_failure_rate(state)
 
 
-def stream_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
-    """Suspect streamed rows per topic and check, over every micro-batch.
+QUALITY_HISTORY = "topic string, check_name string, failures bigint, source string, batch_id bigint"
+
+
+def quality_history(spark: SparkSession, messages: DataFrame, devices: DataFrame, run: str) -> DataFrame:
+    """Run the in-stream checks over a stream of messages; return what each
+    micro-batch added to each check's failures, as stored under ``run``.
 
-    Stateless checks are counted per micro-batch and appended to a history
-    table; the repeated-id check needs every id's running count, which a
-    stateful aggregation keeps.
+    Most checks look at a batch's rows alone. An id may repeat one of any earlier
+    batch, so the state store keeps every id's running count.
     """
-    known = read_table(spark, root, "raw_devices").select("device_id")
-    configure(spark)
-    run = new_run_dir(spark, "quality-monitor")
-    history = f"{run}/history"
+    known = devices.select("device_id")
+    path = f"{run}/history"
+
+    def store(counts: DataFrame, source: str) -> None:
+        (counts.withColumn("source", F.lit(source)).select("topic", "check_name", "failures", "source", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "batch_id").parquet(path))
 
     def record(sp: SparkSession, batch_id: int, decoded: DataFrame) -> None:
-        counts = stateful.batch_quality_counts(decoded, known)
-        (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(history))
+        store(stateful.batch_quality_counts(decoded, known).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "rows")
 
-    landing = ingest.Landing(f"{run}/landing")
-    ingest.run_ingest(table_stream(spark, root), landing, after_batch=record)
-    ids = _run_state(spark, "event-id-counts",
-                     stateful.event_id_counts_state(table_stream(spark, root)), ["event_id"])
-    repeated = ids.agg(F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0))
-                       .cast("bigint").alias("failures"))
-    hist_schema = "topic string, check_name string, failures bigint, batch_id bigint"
-    summed = (spark.read.schema(hist_schema).parquet(history)
-              .groupBy("topic", "check_name").agg(F.sum("failures").cast("bigint").alias("failures")))
+    ingest.run_ingest(messages, ingest.Landing(f"{run}/landing"), after_batch=record)
+    log, schema = _run_log(spark, "event-id-counts", stateful.event_id_counts_state(messages))
+    store(stateful.repeated_ids_by_batch(spark.read.schema(schema).parquet(log)).select(
+        F.lit("access-events").alias("topic"), F.lit("repeated_event_id").alias("check_name"), "failures", "batch_id"), "ids")
+    return spark.read.schema(QUALITY_HISTORY).parquet(path).drop("source")
+
+
+def stream_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Suspect streamed rows per topic and check, over every micro-batch."""
+    configure(spark)
+    history = quality_history(spark, table_stream(spark, root), read_table(spark, root, "raw_devices"),
+                              new_run_dir(spark, "quality-monitor"))
+    summed = history.groupBy("topic", "check_name").agg(F.sum("failures").alias("failures"))
     all_checks = spark.createDataFrame(
         [("access-events", c) for c in stateful.EVENT_CHECKS]
         + [("device-health", c) for c in stateful.HEALTH_CHECKS], "topic string, check_name string")
-    rep = repeated.select(F.lit("access-events").alias("topic"),
-                          F.lit("repeated_event_id").alias("check_name"), "failures")
-    return (all_checks.join(summed.unionByName(rep), ["topic", "check_name"], "left")
-            .select("topic", "check_name",
-                    F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
+    return (all_checks.join(summed, ["topic", "check_name"], "left")
+            .select("topic", "check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))

@@ -11,7 +11,7 @@ state is kept per key for the life of the query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hingewatch.functions import count_where, hour_start, safe_percent
@@ -61,6 +61,19 @@ def current_state(spark: SparkSession, log_path: str, keys: list[str], schema) -
             .drop("_r", "batch_id"))
 
 
+def repeated_ids_by_batch(log: DataFrame) -> DataFrame:
+    """(batch_id, failures): by how much each batch raised the number of rows whose
+    event id occurs more than once. ``log`` has the running count of each id
+    after every batch that changed it (see ``event_id_counts_state``)."""
+    def repeated(rows: Column) -> Column:
+        return F.when(rows > 1, rows).otherwise(0)
+
+    before = F.lag("rows").over(Window.partitionBy("event_id").orderBy("batch_id"))
+    more = repeated(F.col("rows")) - repeated(F.coalesce(before, F.lit(0)))
+    return log.groupBy("event_id", "batch_id").agg(F.max("rows").alias("rows")).select("batch_id", more.alias("more")).groupBy(
+        "batch_id").agg(F.sum("more").alias("failures"))
+
+
 def _events(messages: DataFrame) -> DataFrame:
     return decode.accepted_events(decode.decode_messages(messages), lineage=True)
 

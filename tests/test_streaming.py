@@ -195,3 +195,23 @@ def test_stream_state_keeps_first_copy_and_newest_report(spark):
     schema = T.StructType(latest.schema.fields + [T.StructField("batch_id", T.LongType())])
     (row,) = stateful.current_state(spark, f"{run}/latest", ["device_id"], schema).collect()
     assert (row.reported_at, row.battery_pct) == (t(2026, 2, 2), 50.0)
+
+
+def test_quality_history_names_the_batch_that_repeats_an_id(spark):
+    from hingewatch.plans.stream_queries import quality_history
+
+    run, t = new_run_dir(spark, "test-quality"), dt.datetime(2026, 2, 1)
+
+    def event(offset, event_id, device):
+        value = ('{"event_id": "%s", "device_id": %s, "event_ts": "2026-02-01T10:00:00", "event_type": "open", "trigger_source": "app"}'
+                 % (event_id, device)).encode()
+        return _msg("access-events", value, 0, offset, t)
+
+    # Made-up messages in two batches: "a" is repeated by the second, "b" within the first.
+    batches = [[event(0, "a", 1), event(1, "b", 1), event(2, "b", "null")], [event(3, "a", 1), event(4, "c", 2), event(5, "b", 1)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.DEVICE_MESSAGES).coalesce(1).write.parquet(f"{run}/topic/b={i}")
+    history = quality_history(spark, recorded_stream(spark, f"{run}/topic/*", max_files_per_trigger=1),
+                              spark.createDataFrame([(1,)], "device_id long"), run)
+    found = {(r.batch_id, r.check_name): r.failures for r in history.where("topic = 'access-events' and failures > 0").collect()}
+    assert found == {(0, "repeated_event_id"): 2, (1, "repeated_event_id"): 3, (0, "null_device_id"): 1, (1, "unknown_device"): 1}
