@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--kafka")
     st.add_argument("--folder", help="recorded topic folder instead of Kafka")
     st.add_argument("--once", action="store_true", help="drain what is available, then stop")
+    cp = sub.add_parser("compact", help="merge the small files that the stream left")
+    cp.add_argument("--warehouse", required=True)
     rp = sub.add_parser("report", help="print the dashboard answers for one selection")
     rp.add_argument("--source", required=True)
     for flag in ("--start", "--end", "--region", "--model", "--type"):
@@ -74,6 +76,11 @@ def main(argv: list[str] | None = None) -> int:
                                        available_now=args.once)
         if query is not None:
             query.awaitTermination()
+    elif args.command == "compact":
+        from hingewatch.session import configure
+        from hingewatch.streaming.compaction import compact_landing
+
+        compact_landing(configure(spark), refresh.Warehouse(args.warehouse).landing).show(1000, truncate=False)
     elif args.command == "report":
         from hingewatch.operators.filters import Filters
         from hingewatch.plans.jobs import fleet_report

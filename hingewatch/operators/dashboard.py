@@ -15,6 +15,7 @@ from hingewatch.functions import (
 )
 from hingewatch.operators.filters import filter_present
 
+
 def row_count(events: DataFrame):
     """Rows represented: a plain count, or the sum of a pre-counted ``rows`` weight."""
     return (F.sum("rows").cast("bigint") if "rows" in events.columns
