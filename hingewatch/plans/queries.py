@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingewatch.operators import dashboard, diagnostics, dimensions, insights, prediction, quality, upgrades
+from hingewatch.operators import dashboard, diagnostics, dimensions, insights, outages, prediction, quality, upgrades
 from hingewatch.operators.filters import Filters, apply_filters
 from hingewatch.plans.models import models
 from hingewatch.session import new_run_dir
@@ -256,6 +256,12 @@ def device_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.device_history_scd2(load_raw(spark, root).devices)
 
 
+def regional_offline_peaks(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_raw(spark, root)
+    m = models(spark, root)
+    return outages.regional_offline_peaks(raw.health, m.dim_device, m.dim_household)
+
+
 def firmware_upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw(spark, root)
     return upgrades.firmware_upgrade_impact(raw.events, dimensions.device_history_scd2(raw.devices))

@@ -74,3 +74,19 @@ def test_upgrades_count_only_the_weeks_around_them(spark):
     history = dimensions.device_history_scd2(spark.createDataFrame(records, schemas.RAW_DEVICES))
     found = {tuple(r)[:2]: tuple(r)[2:] for r in upgrades.firmware_upgrade_impact(events, history).collect()}
     assert found == {("1", "2"): (1, 2, 1, 50.0, 2, 1, 50.0), ("2", "3"): (1, 2, 1, 50.0, 2, 0, 0.0)}
+
+
+def test_devices_offline_together(spark):
+    from hingewatch.operators import outages
+
+    at = lambda day, hour=0: DAY + dt.timedelta(day, hours=hour)
+    health = [(1, at(0, 5), False), (1, at(3), True), (2, at(0, 6), False), (2, at(0, 7), True), (2, at(0, 7), False), (2, at(0, 9), True),
+              (3, at(1, 1), True), (3, at(4, 2), False), (4, at(0, 6), False), (5, at(5), True), (None, at(9), False)]
+    reports = spark.createDataFrame([(d, t, 1.0, 1.0, on) for d, t, on in health], schemas.RAW_DEVICE_HEALTH)
+    # Device 4 belongs to no listed household; household 1 is listed twice in one region.
+    devices = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 9), (5, 2)], "device_id long, household_id long")
+    households = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, None), (2, "b")], "household_id long, region string")
+    found = sorted(tuple(r) for r in outages.regional_offline_peaks(reports, devices, households).collect())
+    day = lambda n: at(n).date()
+    assert found == [("a", day(0), 2, at(0, 6)), ("a", day(1), 1, at(1)), ("a", day(2), 1, at(2)), ("a", day(4), 1, at(4, 2)),
+                     ("a", day(5), 1, at(5)), ("b", day(4), 1, at(4, 2)), ("b", day(5), 1, at(5))]

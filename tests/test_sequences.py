@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hingewatch.operators.sequences import pair_with_next
+from hingewatch.operators.sequences import in_slices, pair_with_next
 
 
 def test_matches_plain_window_with_a_hot_key(spark):
@@ -43,3 +43,13 @@ def test_single_row_keys_have_no_next(spark):
     df = spark.createDataFrame([(1, dt.datetime(2026, 2, 1), "a")], "k bigint, t timestamp_ntz, id string")
     (row,) = pair_with_next(df, "k", "t", ["id"], ["id"]).collect()
     assert row.next_id is None
+
+
+def test_a_burst_within_one_second_is_spread(spark):
+    second = dt.datetime(2026, 2, 1)
+    rows = [(1, second + dt.timedelta(microseconds=7 * i), i) for i in range(5000)] + [(1, second - dt.timedelta(days=300), -1)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, id int")
+    sizes = [r["count"] for r in in_slices(df, "k", "t", 500).groupBy("_slice").count().collect()]
+    assert len(sizes) == 11 and max(sizes) < 600
+    paired = pair_with_next(df, "k", "t", ["id"], ["id"], slice_rows=500)
+    assert {(r.id, r.next_id) for r in paired.collect()} == {(i, i + 1 if i < 4999 else None) for i in range(-1, 5000)}
