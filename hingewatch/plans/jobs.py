@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from hingewatch import schemas
 from hingewatch.operators import cleaning
 from hingewatch.operators.filters import Filters
-from hingewatch.plans import refresh
+from hingewatch.plans import erasure, refresh
 from hingewatch.plans.models import models
 from hingewatch.plans.report import fleet_report as build_fleet_report, report_payload
 from hingewatch.session import configure, new_run_dir
 from hingewatch.sources.csv import csv_export as write_csv, csv_ingest
 from hingewatch.sources.messages import keyed_messages, publish, table_stream
 from hingewatch.sources.tables import load_raw, read_table
+from hingewatch.streaming import ingest
 
 SUMMARY = "fct_device_daily_summary"
 
@@ -90,6 +91,17 @@ def clean_access_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(wh.raw("raw_access_events"))
 
 
+def erase_user_data(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the people who asked for it from a new warehouse of loaded and streamed
+    events; return its raw events."""
+    wh = _warehouse(spark, "erasure")
+    ingest.run_ingest(table_stream(spark, root), wh.landing)
+    refresh.load_raw_tables(spark, load_raw(spark, root), wh)
+    refresh.publish_marts(spark, wh)
+    erasure.erase_user_data(spark, wh, read_table(spark, root, "erasure_requests"))
+    return refresh.read_all_events(spark, wh)
+
+
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export raw health as headered CSV and read it back by header name."""
     folder = f"{new_run_dir(spark, 'csv-export')}/raw_device_health"

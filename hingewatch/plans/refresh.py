@@ -21,6 +21,7 @@ from hingewatch.functions import calendar_date
 from hingewatch.operators import dimensions, facts, quality
 from hingewatch.session import configure
 from hingewatch.sources.csv import table_ensure, table_reload
+from hingewatch.sources.partitions import on_days, replace_parts
 from hingewatch.sources.tables import RawTables
 from hingewatch.streaming import ingest
 from hingewatch.streaming.reports import union_raw_events
@@ -65,8 +66,12 @@ class Warehouse:
 _RAW_DAY_COLUMN = {"raw_access_events": "created_at", "raw_device_health": "reported_at"}
 
 
-def read_raw(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(wh.raw(name)).select(*schemas.RAW_SCHEMAS[name].fieldNames())
+def read_raw(spark: SparkSession, wh: Warehouse, name: str, days: list | None = None) -> DataFrame:
+    """A typed raw table, or what a day-partitioned one holds for ``days``."""
+    rows = spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(wh.raw(name))
+    if days is not None:
+        rows = rows.where(on_days(DAY, days))
+    return rows.select(*schemas.RAW_SCHEMAS[name].fieldNames())
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
@@ -114,26 +119,20 @@ class RefreshResult:
 
 def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     """Rebuild dimensions, event fact and daily summary from the raw tables and landed stream rows."""
-    households = read_raw(spark, wh, "raw_households")
-    devices = read_raw(spark, wh, "raw_devices")
-    events = read_raw(spark, wh, "raw_access_events")
-    health = read_raw(spark, wh, "raw_device_health")
-    table_reload(dimensions.dim_household(households), wh.mart("dim_household"))
-    table_reload(dimensions.dim_device_with_time(devices), wh.mart("dim_device"))
-    dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")
-    dim_hh = read_mart(spark, wh, "dim_household")
-    sourced = events.withColumn("source", F.lit(BATCH_SOURCE))
-    if _exists(spark, wh.landing.events, ingest.EVENTS_SCHEMA):
-        landed = ingest.landed_rows(spark, wh.landing, schemas.EVENTS_TOPIC)
-        sourced = sourced.unionByName(landed.select(*events.columns, _stream_source(F.col("batch_id")).alias("source")))
-    fact = facts.fct_access_events(sourced, dim_dev, dim_hh, "source")
-    table_reload(fact.withColumn(DAY, calendar_date("event_ts")).hint("rebalance", DAY, "source"),
-                 wh.mart("fct_access_events"), (DAY, "source"))
-    write_all_partials(spark, wh, events, health)
-    mult = dimensions.fact_multiplicity(dim_dev, dim_hh)
-    summary = facts.summary_from_partials(read_partials(spark, wh), mult)
-    table_reload(summary.withColumn(DAY, F.to_date("date")), wh.mart("fct_device_daily_summary"),
-                 (DAY,))
+    table_reload(dimensions.dim_household(read_raw(spark, wh, "raw_households")), wh.mart("dim_household"))
+    table_reload(dimensions.dim_device_with_time(read_raw(spark, wh, "raw_devices")), wh.mart("dim_device"))
+    # Rebalancing gathers each day in few files and still splits a busy one.
+    for name, rows in (("fct_access_events", _event_fact), ("daily_partials", _daily_partials)):
+        table_reload(rows(spark, wh).hint("rebalance", DAY, "source"), wh.mart(name), (DAY, "source"))
+    table_reload(_daily_summary(spark, wh), wh.mart("fct_device_daily_summary"), (DAY,))
+
+
+def rebuild_days(spark: SparkSession, wh: Warehouse, days: list) -> None:
+    """Bring the event fact and the daily summary up to date on ``days`` (None stands
+    for rows without a time), whose stored raw rows have changed. Other days stay."""
+    replace_parts(_event_fact(spark, wh, days), wh.mart("fct_access_events"), (DAY, "source"), days)
+    replace_parts(_daily_partials(spark, wh, days), wh.mart("daily_partials"), (DAY, "source"), days)
+    replace_parts(_daily_summary(spark, wh, days), wh.mart("fct_device_daily_summary"), (DAY,), days)
 
 
 BATCH_SOURCE = "batch"
@@ -143,26 +142,42 @@ def _stream_source(batch_id) -> F.Column:
     return F.format_string("s%012d", F.lit(batch_id) if isinstance(batch_id, int) else batch_id)
 
 
-def write_all_partials(spark: SparkSession, wh: Warehouse, events: DataFrame, health: DataFrame) -> None:
-    """Replace the partials log: batch tables, plus landed stream rows by batch id.
+def sourced_rows(spark: SparkSession, wh: Warehouse, name: str, days: list | None = None) -> DataFrame:
+    """Rows of a day-partitioned raw table and those streamed into it, with their source.
 
     Stream rows keep their own batch ids as sources, the same keys the
     incremental refresh writes, so replaying a landed batch later overwrites
-    its partials instead of adding to them.
+    what the marts hold of it instead of adding to it.
     """
-    parts = facts.daily_partials(events, health).withColumn("source", F.lit(BATCH_SOURCE))
-    landing = wh.landing
-    if _exists(spark, landing.events, ingest.EVENTS_SCHEMA):
-        cols_ev = list(schemas.RAW_ACCESS_EVENTS.fieldNames()) + ["batch_id"]
-        cols_hl = list(schemas.RAW_DEVICE_HEALTH.fieldNames()) + ["batch_id"]
-        s_ev = ingest.landed_rows(spark, landing, schemas.EVENTS_TOPIC).select(*cols_ev)
-        s_hl = ingest.landed_rows(spark, landing, schemas.HEALTH_TOPIC).select(*cols_hl)
-        streamed = facts.daily_partials(s_ev, s_hl, extra_keys=["batch_id"])
-        parts = parts.unionByName(streamed.withColumn("source", _stream_source(F.col("batch_id")))
-                                  .drop("batch_id"))
-    # Rebalancing gathers each day in few files and still splits a busy one.
-    table_reload(parts.withColumn(DAY, F.to_date("date")).hint("rebalance", DAY, "source"),
-                 wh.mart("daily_partials"), (DAY, "source"))
+    rows = read_raw(spark, wh, name, days).withColumn("source", F.lit(BATCH_SOURCE))
+    if not _exists(spark, wh.landing.events, ingest.EVENTS_SCHEMA):
+        return rows
+    topic = schemas.EVENTS_TOPIC if name == "raw_access_events" else schemas.HEALTH_TOPIC
+    landed = ingest.landed_rows(spark, wh.landing, topic)
+    if days is not None:
+        landed = landed.where(on_days("event_day", days))
+    return rows.unionByName(landed.select(*schemas.RAW_SCHEMAS[name].fieldNames(), _stream_source(F.col("batch_id")).alias("source")))
+
+
+def _event_fact(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
+    dim_dev = read_mart(spark, wh, "dim_device").drop("installed_at")
+    fact = facts.fct_access_events(sourced_rows(spark, wh, "raw_access_events", days), dim_dev,
+                                   read_mart(spark, wh, "dim_household"), "source")
+    return fact.withColumn(DAY, calendar_date("event_ts"))
+
+
+def _daily_partials(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
+    return facts.daily_partials(sourced_rows(spark, wh, "raw_access_events", days),
+                                sourced_rows(spark, wh, "raw_device_health", days),
+                                extra_keys=["source"]).withColumn(DAY, F.to_date("date"))
+
+
+def _daily_summary(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
+    partials = read_partials(spark, wh)
+    if days is not None:
+        partials = partials.where(on_days(DAY, days))
+    mult = dimensions.fact_multiplicity(read_mart(spark, wh, "dim_device"), read_mart(spark, wh, "dim_household"))
+    return facts.summary_from_partials(partials, mult).withColumn(DAY, F.to_date("date"))
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:

@@ -16,7 +16,7 @@ from hingewatch.operators.dimensions import dim_device as build_dim_device
 from hingewatch.session import configure, new_run_dir
 from hingewatch.sources.messages import table_stream
 from hingewatch.sources.tables import read_table
-from hingewatch.streaming import ingest, inventory, open_doors, reports, stateful
+from hingewatch.streaming import ingest, inventory, open_doors, recovery, reports, stateful
 from hingewatch.streaming.decode import EVENT_COLUMNS, HEALTH_COLUMNS, decode_messages
 
 
@@ -40,6 +40,12 @@ def stream_reject_messages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.landed_rejects(spark, land_topics(spark, root))
 
 
+def recover_rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topics, then recover refused events by their ids."""
+    return recovery.recover_events(spark, land_topics(spark, root)).select(
+        F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"), *EVENT_COLUMNS)
+
+
 def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_metrics(ingest.landed_metrics(spark, land_topics(spark, root)))
 

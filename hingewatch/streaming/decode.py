@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hingewatch.functions import parse_iso_timestamp
+from hingewatch.functions import iso_micros, parse_iso_timestamp
 from hingewatch.schemas import EVENTS_TOPIC, HEALTH_TOPIC
 
 EVENT_COLUMNS = ("event_id", "device_id", "user_id", "event_type", "trigger_source",
@@ -86,19 +86,51 @@ def json_object_text() -> Column:
     return F.when(F.is_valid_utf8(text) & one_object, text)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def _opened(messages: DataFrame) -> DataFrame:
+    """Messages with the keys and values of their JSON object, last first."""
+    obj = F.from_json(json_object_text(), _JSON_MAP, STRICT_JSON)
+    return messages.select("*", obj.alias("_obj")).select(
+        "*", F.reverse(F.map_keys("_obj")).alias("_keys"), F.reverse(F.map_values("_obj")).alias("_values"))
+
+
+# Event ids name the device and the event's milliseconds since 1970.
+_EVENT_ID = r"^([0-9]+)-([0-9]+)\z"
+_LAST_MILLISECOND = 253402300799999  # of the year 9999, the last that a message can state
+
+
+def restore_from_event_id(messages: DataFrame) -> DataFrame:
+    """Access-event messages whose device or time is absent or unreadable get it from
+    their event id, if that names it. JSON null is readable. All else stays as it is.
+
+    What is restored follows the other keys, as the last value of a key counts.
+    """
+    def unfit(key: str, parsed: Column) -> Column:
+        return ~_has(key) | ~_converts(key, parsed)
+
+    def named(part: int) -> Column:
+        return F.regexp_extract(_get("event_id"), _EVENT_ID, part).try_cast("bigint")
+
+    at = F.when(named(2) <= _LAST_MILLISECOND, iso_micros(
+        F.timestamp_add("MILLISECOND", named(2), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))))
+    device = F.concat(F.lit(',"device_id":'), named(1).cast("string"))
+    time = F.concat(F.lit(',"event_ts":"'), at, F.lit('"'))
+    restored = F.concat(F.regexp_replace(json_object_text(), r"\}\s*\z", ""),
+                        F.when(unfit("device_id", _integer("device_id")), device).otherwise(""),
+                        F.when(unfit("event_ts", parse_iso_timestamp(_get("event_ts"))), time).otherwise(""), F.lit("}"))
+    value = F.when(_get("event_id").rlike(_EVENT_ID), restored).cast("binary")
+    return _opened(messages).withColumn("value", F.coalesce(value, "value")).select(*messages.columns)
+
+
+def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
     """Every message with its decoded event or health fields and ``reason``.
 
     ``reason`` is NULL for an accepted message. Output keeps the message's
-    topic, partition, offset, timestamp and value.
+    topic, partition, offset, timestamp and value, and its columns ``more``.
     """
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    obj = F.from_json(json_object_text(), _JSON_MAP, STRICT_JSON)
     topic = F.col("topic")
-    base = messages.select("topic", "partition", "offset", "timestamp", "value",
-                           utf8.alias("_utf8"), obj.alias("_obj")).select(
-        "*", F.reverse(F.map_keys("_obj")).alias("_keys"), F.reverse(F.map_values("_obj")).alias("_values"))
+    base = _opened(messages.select("topic", "partition", "offset", "timestamp", "value", *more, utf8.alias("_utf8")))
 
     ev = {
         "event_id": _get("event_id"),
@@ -140,7 +172,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value",
         reason.alias("reason"),
         F.struct(*[F.when(is_ev, c).alias(k) for k, c in ev.items()]).alias("event"),
-        F.struct(*[F.when(is_hl, c).alias(k) for k, c in hl.items()]).alias("health"),
+        F.struct(*[F.when(is_hl, c).alias(k) for k, c in hl.items()]).alias("health"), *more,
     )
 
 
@@ -149,11 +181,11 @@ def _lineage() -> list[Column]:
             F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_timestamp")]
 
 
-def accepted_events(decoded: DataFrame, lineage: bool = False) -> DataFrame:
-    """Accepted access-event messages as raw event rows."""
+def accepted_events(decoded: DataFrame, lineage: bool = False, *more: str) -> DataFrame:
+    """Accepted access-event messages as raw event rows. Columns ``more`` are kept."""
     rows = decoded.where((F.col("topic") == EVENTS_TOPIC) & F.col("reason").isNull())
     cols = [F.col(f"event.{c}").alias(c) for c in EVENT_COLUMNS]
-    return rows.select(*cols, *(_lineage() if lineage else []))
+    return rows.select(*cols, *(_lineage() if lineage else []), *more)
 
 
 def accepted_health(decoded: DataFrame, lineage: bool = False) -> DataFrame:
@@ -166,4 +198,4 @@ def accepted_health(decoded: DataFrame, lineage: bool = False) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """Refused messages with the reason of their first failed rule."""
     return decoded.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "value", "reason")
+        "topic", "partition", "offset", "value", "reason", "timestamp")

@@ -23,12 +23,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hingewatch.functions import calendar_date
 from hingewatch.schemas import EVENTS_TOPIC, HEALTH_TOPIC
+from hingewatch.sources.partitions import on_days
 from hingewatch.streaming import decode
 
 
@@ -87,7 +88,8 @@ HEALTH_SCHEMA = T.StructType([
 REJECTS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("value", T.BinaryType()),
-    T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 METRICS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -120,10 +122,13 @@ def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def on_days(column: str, days: list) -> Column:
-    """Whether ``column`` is one of ``days``, of which one may be None. Never null."""
-    known = F.coalesce(F.col(column).isin([d for d in days if d is not None]), F.lit(False))
-    return known | F.col(column).isNull() if None in days else known
+def merged_days(spark: SparkSession, landing: Landing, topic: str) -> DataFrame:
+    """The newest merge of each day that has had one: event_day, generation and upto."""
+    merges = read_if_there(spark, landing.compactions, COMPACTIONS_SCHEMA)
+    if merges is None:
+        merges = spark.createDataFrame([], COMPACTIONS_SCHEMA)
+    last = F.max(F.struct("generation", "upto")).alias("last")
+    return merges.where(F.col("topic") == topic).groupBy("event_day").agg(last).select("event_day", "last.*")
 
 
 def landed_rows(spark: SparkSession, landing: Landing, topic: str, other_than: int | None = None) -> DataFrame:
@@ -131,12 +136,9 @@ def landed_rows(spark: SparkSession, landing: Landing, topic: str, other_than: i
     that landed them. Files that a merge has replaced aren't opened, nor are those
     of the batch ``other_than``, which may be about to be written again."""
     rows = spark.read.schema(LANDED_SCHEMAS[topic]).parquet(landing.events if topic == EVENTS_TOPIC else landing.health)
-    merges = read_if_there(spark, landing.compactions, COMPACTIONS_SCHEMA)
     newest: dict[tuple[int, int], list] = {}
-    if merges is not None:
-        last = F.max(F.struct("generation", "upto")).alias("last")
-        for day in merges.where(F.col("topic") == topic).groupBy("event_day").agg(last).collect():
-            newest.setdefault(tuple(day.last), []).append(day.event_day)
+    for day in merged_days(spark, landing, topic).collect():
+        newest.setdefault((day.generation, day.upto), []).append(day.event_day)
     valid = ~on_days("event_day", [day for days in newest.values() for day in days]) & (F.col("batch_id") >= 0)
     for (generation, upto), days in newest.items():
         valid |= on_days("event_day", days) & ((F.col("batch_id") == -generation) | (F.col("batch_id") > upto))
@@ -288,7 +290,7 @@ def landed_health(spark: SparkSession, landing: Landing, lineage: bool = False)
 
 
 def landed_rejects(spark: SparkSession, landing: Landing) -> DataFrame:
-    return spark.read.schema(REJECTS_SCHEMA).parquet(landing.rejects).drop("batch_id")
+    return spark.read.schema(REJECTS_SCHEMA).parquet(landing.rejects).drop("timestamp", "batch_id")
 
 
 def landed_metrics(spark: SparkSession, landing: Landing) -> DataFrame:

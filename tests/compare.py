@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("raw_households", "raw_devices", "raw_access_events", "raw_device_health",
-              "device_messages")
+              "device_messages", "erasure_requests")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
