@@ -8,7 +8,8 @@ An exact join: no link between two documents is missed, and none is guessed.
    few, so only documents that share such a prefix n-gram are ever compared.
 3. A hashed bitmap for each set holds the parity of its n-grams per bit. Bits
    that differ between two bitmaps count n-grams that only one set has, which
-   bounds the overlap from above. Pairs that can't reach the threshold go.
+   bounds the overlap from above. Pairs that can't reach the threshold go, so
+   that a common n-gram doesn't tie unlike documents together.
 4. What is left falls into clusters. Each is a tile, and a large one is cut into
    size bands and slices. Inside a tile bitmaps are compared first, then the
    sorted arrays exactly. Documents already connected aren't compared again,
@@ -18,7 +19,7 @@ An exact join: no link between two documents is missed, and none is guessed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,11 @@ from hingewatch.llm.components import connected_components
 from hingewatch.llm.storage import written
 from hingewatch.llm.words import row_groups, window_hashes, word_hashes
 
-# How many documents one tile holds, and up to how many a prefix n-gram pairs.
+# How many documents one tile holds. Up to how many a prefix n-gram pairs, and up
+# to how many their bitmaps are compared where they are grouped by it.
 TILE_DOCUMENTS = 4096
 PAIRED_DOCUMENTS = 32
+GROUPED_DOCUMENTS = 4096
 # The n-grams known as frequent: how many, and among how many n-grams one must
 # occur twice to be noted. They only order the prefixes; results don't depend on
 # them.
@@ -129,7 +132,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(prefix) < length:
                     ranks = np.sort(order[at[often]])[: length - len(prefix)]
                     prefix = np.concatenate([prefix, frequent.value[ranks]])
-                bits = 1 << max(6, (n // 2).bit_length())
+                bits = 1 << max(6, n.bit_length())
                 out.append((doc_id, n, xxhash.xxh3_128_digest(grams.tobytes()), prefix.view(np.int64),
                             parity_bits(grams, bits)))
             types = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()
@@ -163,9 +166,17 @@ def _clusters(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
             kept = [(a, b) for a, b, n, m, x, y in rows if differing_bits(x, y) <= most_differences(n, m, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
 
+    def tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in runs(rows for group in row_groups(batches) for rows in group):
+            found = list(possible_groups(*zip(*(r[1:] for r in held)), percent))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
     close = pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(possible, "a long, b long")
-    return connected_components(close.union(_stars(shared.where(F.col("times") > PAIRED_DOCUMENTS), percent)),
-                                "ngram-clusters")
+    grouped = (shared.where((F.col("times") > PAIRED_DOCUMENTS) & (F.col("times") <= GROUPED_DOCUMENTS))
+               .select("gram", "doc_id").join(sets.select("doc_id", "n", "bits"), "doc_id").select("gram", "doc_id", "n", "bits")
+               .repartition("gram").sortWithinPartitions("gram").mapInArrow(tied, "a long, b long").distinct())
+    most = _stars(shared.where(F.col("times") > max(PAIRED_DOCUMENTS, GROUPED_DOCUMENTS)), percent)
+    return connected_components(close.union(grouped).union(most), "ngram-clusters")
 
 
 def _stars(shared: DataFrame, percent: int) -> DataFrame:
@@ -179,6 +190,42 @@ def _stars(shared: DataFrame, percent: int) -> DataFrame:
     return banded.join(first, ["gram", "shift", "band"]).where("doc_id <> first").select("doc_id", "first").distinct()
 
 
+def possible_groups(ids: Sequence[int], sizes: Sequence[int], bitmaps: Sequence[bytes],
+                    percent: int) -> Iterator[tuple[int, int]]:
+    """Each document that others may be linked to, by its size and bitmap, tied to
+    the smallest id among them."""
+    order = np.argsort(sizes, kind="stable")
+    ids, n = [ids[i] for i in order], np.array(sizes)[order]
+    root = np.arange(len(ids))
+    bits: list[np.ndarray] = [np.frombuffer(bitmaps[i], np.uint8) for i in order]
+    start = 0
+    while start < len(ids):
+        # Larger sets have bitmaps at least as long. They are folded to this length.
+        length = len(bits[start])
+        stop = start + sum(len(b) == length for b in bits[start:])
+        end = int(np.searchsorted(n, n[stop - 1] * 100 // percent, "right"))
+        same = np.stack([np.bitwise_xor.reduce(b.reshape(-1, length)) for b in bits[start:end]]).view(np.uint64)
+        for i in range(start, stop):
+            last = int(np.searchsorted(n, n[i] * 100 // percent, "right"))
+            others = i + 1 + np.flatnonzero(root[i + 1 : last] != root[i])
+            apart = np.bitwise_count(same[others - start] ^ same[i - start]).sum(axis=1)
+            most = n[i] + n[others] - 2 * -(-percent * (n[i] + n[others]) // (100 + percent))
+            near = np.unique(root[others[apart <= most]])
+            if len(near):
+                root[np.isin(root, near)] = root[i]
+        start = stop
+    return _tied_to_least(root, ids)
+
+
+def _tied_to_least(root: np.ndarray, ids: list[int]) -> Iterator[tuple[int, int]]:
+    first: dict[int, int] = {}
+    for at, doc_id in zip(root.tolist(), ids):
+        first[at] = min(doc_id, first.get(at, doc_id))
+    for at, doc_id in zip(root.tolist(), ids):
+        if doc_id != first[at]:
+            yield first[at], doc_id
+
+
 def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Each document of a tile that links connect to others, tied to the smallest
     id among them. Such stars join across tiles in few steps, unlike chains."""
@@ -203,12 +250,7 @@ def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tup
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * both >= percent * (n[i] + n[j] - both):
                 root[root == root[j]] = root[i]
-    first: dict[int, int] = {}
-    for at, doc_id in zip(root.tolist(), ids):
-        first[at] = min(doc_id, first.get(at, doc_id))
-    for at, doc_id in zip(root.tolist(), ids):
-        if doc_id != first[at]:
-            yield first[at], doc_id
+    yield from _tied_to_least(root, ids)
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:

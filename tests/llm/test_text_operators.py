@@ -80,6 +80,20 @@ def test_near_duplicate_groups(documents, rows, width, percent, paired, monkeypa
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_common_ngrams_tie_no_unlike_documents(spark, monkeypatch):
+    """Texts that share frequent phrases but aren't alike stay out of each other's
+    clusters, also when more n-grams are frequent than their order knows."""
+    monkeypatch.setattr(ngram_join, "FREQUENT", 0)
+    phrases = [" ".join(prose(6)) for _ in range(20)]
+    texts = [" ".join(f"{RANDOM.choice(phrases)} {' '.join(f'own{i}x{k}y{j}' for j in range(3))}" for k in range(15)) for i in range(400)]
+    texts += [f"{texts[i]} end" for i in range(0, 400, 100)]
+    texts = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, data binary")
+    sets = ngram_join._signatures(texts, 3, 80).cache()
+    clusters = ngram_join._clusters(sets, sets.select("digest", "doc_id"), 80)
+    assert {(r.id, r.component) for r in clusters.collect()} == {(i, i % 400 if i < 400 else (i - 400) * 100) for i in (
+        0, 100, 200, 300, 400, 401, 402, 403)}
+
+
 def test_benchmark_passages_are_found_in_parts_and_cut(spark, documents, rows):
     items = [("a", " ".join(words_of(rows[0][1])[:12])), ("b", "ONE"), ("c", None), (None, "two, words"), ("d", rows[70][1])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
