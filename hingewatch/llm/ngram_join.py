@@ -255,17 +255,26 @@ def forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tup
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """The tiles of each document: its cluster, or for a large cluster every
-    pairing of its own slice with slices of its own and both next size bands."""
-    slices = F.ceil(F.col("size") / TILE_DOCUMENTS).cast("int")
-    band = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001)).cast("int") if percent < 100 else F.col("n")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")
-    tile = """flatten(transform(sequence(0, slices - 1), s -> array(
-        struct(component, band, 0 as up, least(own, s) as i, greatest(own, s) as j),
-        struct(component, band, 1 as up, own as i, s as j),
-        struct(component, band - 1 as band, 1 as up, s as i, own as j))))"""
+    pairing of its own slice with slices of its own and both next size bands. A
+    band has as many slices as its own documents need."""
+    band = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001)).cast("int") if percent < 100 else F.col("n").cast("int")
+    members = members.withColumn("band", band)
+    slices = F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("slices")
+    bands = members.where(F.col("size") > TILE_DOCUMENTS).groupBy("component", "band").agg(slices)
+    # Each band also tells its neighbours how many slices it has.
+    near = (bands.select("component", "slices", F.explode(F.array(*[F.struct((F.col("band") - side).alias("band"), F.lit(side).alias("side"))
+                                                                  for side in (-1, 0, 1)])).alias("to"))
+            .groupBy("component", "to.band").agg(*[F.coalesce(F.max(F.when(F.col("to.side") == side, F.col("slices"))), F.lit(0)).alias(name)
+                                                   for side, name in ((-1, "below"), (0, "slices"), (1, "above"))])
+            .where("slices > 0").withColumnRenamed("component", "of").withColumnRenamed("band", "its"))
+    tile = """flatten(array(
+        transform(sequence(0, slices - 1), s -> struct(component, band, 0 as up, least(own, s) as i, greatest(own, s) as j)),
+        transform(filter(sequence(0, above), s -> s < above), s -> struct(component, band, 1 as up, own as i, s as j)),
+        transform(filter(sequence(0, below), s -> s < below), s -> struct(component, band - 1 as band, 1 as up, s as i, own as j))))"""
     whole = "array(struct(component, 0 as band, 0 as up, 0 as i, 0 as j))"
-    return (members.withColumn("slices", slices).withColumn("band", band.cast("int")).withColumn("own", own)
-            .withColumn("tiles", F.expr(f"if(slices = 1, {whole}, {tile})"))
+    return (members.join(near, (F.col("component") == F.col("of")) & (F.col("band") == F.col("its")), "left")
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int"))
+            .withColumn("tiles", F.expr(f"if(slices is null, {whole}, {tile})"))
             .select("doc_id", F.transform("tiles", lambda t: F.xxhash64(t)).alias("tiles")))
 
 

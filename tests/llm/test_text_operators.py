@@ -94,6 +94,13 @@ def test_common_ngrams_tie_no_unlike_documents(spark, monkeypatch):
         0, 100, 200, 300, 400, 401, 402, 403)}
 
 
+def test_slices_of_a_large_cluster_follow_its_size_bands(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_DOCUMENTS", 10)
+    members = spark.createDataFrame([(i, 0, 200, 10 * 2 ** (i % 20)) for i in range(200)], "doc_id long, component long, size long, n long")
+    tiles = [set(r.tiles) for r in ngram_join._tiles(members, 80).collect()]
+    assert max(map(len, tiles)) <= 3
+
+
 def test_benchmark_passages_are_found_in_parts_and_cut(spark, documents, rows):
     items = [("a", " ".join(words_of(rows[0][1])[:12])), ("b", "ONE"), ("c", None), (None, "two, words"), ("d", rows[70][1])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
