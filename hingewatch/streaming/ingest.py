@@ -105,6 +105,18 @@ COMPACTIONS_SCHEMA = "topic string, event_day date, generation long, upto long"
 LANDED_SCHEMAS = {EVENTS_TOPIC: EVENTS_SCHEMA, HEALTH_TOPIC: HEALTH_SCHEMA}
 
 
+# How many messages of a batch one task writes, and how many offsets of a topic's
+# partitions are written together.
+TASK_MESSAGES = 200_000
+OFFSET_BLOCK = 200_000
+
+
+def _gathered(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` with those of a day in few tasks, so that a batch leaves few files for
+    each day however many tasks decoded it. A busy day is split by offsets."""
+    return rows.repartition(tasks, "event_day", F.floor(F.col("msg_offset") / OFFSET_BLOCK))
+
+
 def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
@@ -210,11 +222,12 @@ def land_batch(decoded: DataFrame, batch_id: int, landing: Landing, newest: dict
     The metrics come last, so a batch that has them has landed."""
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
     landed_in = bid.alias("landed_in")
+    tasks = 1 + decoded.count() // TASK_MESSAGES
     events = decode.accepted_events(decoded, lineage=True)
-    _replace_partitions(events.select("*", landed_in, calendar_date("created_at").alias("event_day"), bid),
+    _replace_partitions(_gathered(events.select("*", landed_in, calendar_date("created_at").alias("event_day"), bid), tasks),
                         landing.events, "event_day", "batch_id")
     health = decode.accepted_health(decoded, lineage=True)
-    _replace_partitions(health.select("*", landed_in, calendar_date("reported_at").alias("event_day"), bid),
+    _replace_partitions(_gathered(health.select("*", landed_in, calendar_date("reported_at").alias("event_day"), bid), tasks),
                         landing.health, "event_day", "batch_id")
     _replace_partitions(decode.rejected(decoded).select("*", bid), landing.rejects, "batch_id")
     ok = F.col("reason").isNull()

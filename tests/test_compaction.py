@@ -63,6 +63,17 @@ def test_merged_files_hold_the_same_rows_and_the_stream_goes_on(spark, data_dir)
     assert as_multiset(ingest.landed_events(spark, landing).collect()) == as_multiset(decode.accepted_events(accepted).collect())
 
 
+def test_a_batch_leaves_few_files_for_a_day(spark, data_dir):
+    landing = ingest.Landing(new_run_dir(spark, "test-few-files"))
+    messages = read_table(spark, f"{data_dir}/sf0.001", "device_messages")
+    ingest.ensure_landing(spark, landing)
+    ingest.apply_batch(messages.repartition(8), 0, landing)
+    days = compaction.landed_days(spark, landing).collect()
+    assert {d.files for d in days} == {1}
+    accepted = decode.accepted_events(decode.decode_messages(messages))
+    assert as_multiset(ingest.landed_events(spark, landing).collect()) == as_multiset(accepted.collect())
+
+
 def test_large_days_keep_several_files(spark, data_dir, monkeypatch):
     monkeypatch.setattr(compaction, "FILE_BYTES", 1500)
     landing = ingest.Landing(new_run_dir(spark, "test-large-days"))
