@@ -119,10 +119,12 @@ def silent_devices(dim_dev: DataFrame, raw_events: DataFrame,
 
 def door_open_intervals(raw_events: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Each open command paired with the device's next command when that is a close."""
+    # Few rows repeat, so they are spread before repeats are looked for. Otherwise each
+    # task would first hold nearly all rows of the file it reads.
     cand = (raw_events.select("event_id", "device_id", "event_type", "created_at")
             .where(F.col("device_id").isNotNull() & F.col("created_at").isNotNull()
                    & F.col("event_type").isin("open", "close"))
-            .distinct())
+            .repartition("device_id", "created_at").distinct())
     kw = {} if slice_rows is None else {"slice_rows": slice_rows}
     paired = pair_with_next(cand, "device_id", "created_at", ["event_id"],
                             ["event_type", "created_at"], **kw)
