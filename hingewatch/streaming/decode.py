@@ -86,6 +86,17 @@ def json_object_text() -> Column:
     return F.when(F.is_valid_utf8(text) & one_object, text)
 
 
+def _settled(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows`` whose columns ``names`` are worked out once for each row.
+
+    Spark puts the expression of a column into every filter on it, down to the reading
+    of the JSON, which would then run again for each key and each rule. It leaves the
+    output of a generator as it is.
+    """
+    others = [c for c in rows.columns if c not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def _opened(messages: DataFrame) -> DataFrame:
     """Messages with the keys and values of their JSON object, last first."""
     obj = F.from_json(json_object_text(), _JSON_MAP, STRICT_JSON)
@@ -168,12 +179,13 @@ def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
               .when(topic == HEALTH_TOPIC, _first_failure(health_rules))
               .otherwise(F.lit("unknown topic")))
     is_ev, is_hl = topic == EVENTS_TOPIC, topic == HEALTH_TOPIC
-    return base.select(
+    decoded = base.select(
         "topic", "partition", "offset", "timestamp", "value",
         reason.alias("reason"),
         F.struct(*[F.when(is_ev, c).alias(k) for k, c in ev.items()]).alias("event"),
         F.struct(*[F.when(is_hl, c).alias(k) for k, c in hl.items()]).alias("health"), *more,
     )
+    return _settled(decoded, "reason", "event", "health")
 
 
 def _lineage() -> list[Column]:

@@ -209,3 +209,11 @@ def test_bad_values_do_not_stop_other_rows(spark, value):
     decoded = decode.decode_messages(msgs)
     assert decode.accepted_events(decoded).count() == 1
     assert decode.rejected(decoded).count() == 1
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([], schemas.DEVICE_MESSAGES)
+    events = decode.accepted_events(decode.decode_messages(messages)).where("device_id > 0")
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    # Two tell whether the value is a single object, one gives its keys.
+    assert plan.count("from_json(") <= 3, plan
