@@ -129,7 +129,7 @@ def restore_from_event_id(messages: DataFrame) -> DataFrame:
                         F.when(unfit("device_id", _integer("device_id")), device).otherwise(""),
                         F.when(unfit("event_ts", parse_iso_timestamp(_get("event_ts"))), time).otherwise(""), F.lit("}"))
     value = F.when(_get("event_id").rlike(_EVENT_ID), restored).cast("binary")
-    return _opened(messages).withColumn("value", F.coalesce(value, "value")).select(*messages.columns)
+    return _settled(_opened(messages).withColumn("value", F.coalesce(value, "value")).select(*messages.columns), "value")
 
 
 def decode_messages(messages: DataFrame, *more: str) -> DataFrame:

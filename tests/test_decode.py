@@ -217,3 +217,10 @@ def test_each_message_is_parsed_once(spark):
     plan = events._jdf.queryExecution().optimizedPlan().toString()
     # Two tell whether the value is a single object, one gives its keys.
     assert plan.count("from_json(") <= 3, plan
+
+
+def test_restored_messages_are_parsed_a_few_times_only(spark):
+    messages = spark.createDataFrame([], schemas.DEVICE_MESSAGES)
+    events = decode.accepted_events(decode.decode_messages(decode.restore_from_event_id(messages)))
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 9, plan
