@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hingewatch.functions import parse_iso_timestamp
 from hingewatch.plans.refresh import DAY, Warehouse
 from hingewatch.session import configure
-from hingewatch.sources.partitions import on_days, replace_parts
+from hingewatch.sources.partitions import on_days, rewrite_parts
 from hingewatch.streaming import ingest
 
 PERSONAL = ("user_id", "lat", "lon")
@@ -96,6 +96,7 @@ def _erase(rows: DataFrame, requests: DataFrame, time: str, path: str, columns:
 
 
 def _rewrite(marked: DataFrame, erased, path: str, columns: tuple[str, ...]) -> None:
-    """Write the parts of a table again that hold covered rows."""
+    """Write the parts of a table again that hold covered rows. Each row stays in its part."""
     parts = [r[0] for r in marked.where("_covered").select(columns[0]).distinct().collect()]
-    replace_parts(erased(marked.where(on_days(columns[0], parts))), path, columns, parts)
+    if parts:
+        rewrite_parts(erased(marked.where(on_days(columns[0], parts))), path, columns)
