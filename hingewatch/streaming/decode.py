@@ -92,6 +92,9 @@ def _settled(rows: DataFrame, *names: str) -> DataFrame:
     Spark puts the expression of a column into every filter on it, down to the reading
     of the JSON, which would then run again for each key and each rule. It leaves the
     output of a generator as it is.
+
+    It also makes one Java method of all that stands between two generators, and the
+    JVM only interprets methods of more than 8,000 bytes, which is several times slower.
     """
     others = [c for c in rows.columns if c not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
@@ -141,7 +144,8 @@ def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
     topic = F.col("topic")
-    base = _opened(messages.select("topic", "partition", "offset", "timestamp", "value", *more, utf8.alias("_utf8")))
+    opened = _opened(messages.select("topic", "partition", "offset", "timestamp", "value", *more, utf8.alias("_utf8")))
+    base = _settled(opened.withColumn("_obj", F.col("_obj").isNotNull()), "_utf8", "_obj", "_keys", "_values")
 
     ev = {
         "event_id": _get("event_id"),
@@ -161,31 +165,33 @@ def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
         "signal_strength_dbm": _number("signal_strength_dbm"),
         "is_online": _boolean("is_online"),
     }
+    is_ev, is_hl = topic == EVENTS_TOPIC, topic == HEALTH_TOPIC
+    with_event = _settled(base.withColumn(
+        "event", F.struct(*[F.when(is_ev, c).alias(k) for k, c in ev.items()])), "event")
+    parsed = _settled(with_event.withColumn(
+        "health", F.struct(*[F.when(is_hl, c).alias(k) for k, c in hl.items()])), "health")
+
+    event, health = F.col("event"), F.col("health")
     event_rules = _missing_key_rules(EVENT_REQUIRED) + [
-        (_converts("device_id", ev["device_id"]), "bad device_id"),
-        (_converts("event_ts", ev["created_at"]), "bad time"),
-        *[(~_has(key) | _converts(key, ev[key]), f"bad {key}") for key in EVENT_DEFAULTS],
+        (_converts("device_id", event.device_id), "bad device_id"),
+        (_converts("event_ts", event.created_at), "bad time"),
+        *[(~_has(key) | _converts(key, event[key]), f"bad {key}") for key in EVENT_DEFAULTS],
     ]
     health_rules = _missing_key_rules(HEALTH_REQUIRED) + [
-        (_converts("device_id", hl["device_id"]), "bad device_id"),
-        (_converts("reported_at", hl["reported_at"]), "bad time"),
-        (_converts("battery_pct", hl["battery_pct"]), "bad number"),
-        (_converts("signal_strength_dbm", hl["signal_strength_dbm"]), "bad number"),
-        (_converts("is_online", hl["is_online"]), "bad boolean"),
+        (_converts("device_id", health.device_id), "bad device_id"),
+        (_converts("reported_at", health.reported_at), "bad time"),
+        (_converts("battery_pct", health.battery_pct), "bad number"),
+        (_converts("signal_strength_dbm", health.signal_strength_dbm), "bad number"),
+        (_converts("is_online", health.is_online), "bad boolean"),
     ]
     reason = (F.when(~F.col("_utf8"), F.lit("invalid UTF-8"))
-              .when(F.col("_obj").isNull(), F.lit("not a JSON object"))
-              .when(topic == EVENTS_TOPIC, _first_failure(event_rules))
-              .when(topic == HEALTH_TOPIC, _first_failure(health_rules))
+              .when(~F.col("_obj"), F.lit("not a JSON object"))
+              .when(is_ev, _first_failure(event_rules))
+              .when(is_hl, _first_failure(health_rules))
               .otherwise(F.lit("unknown topic")))
-    is_ev, is_hl = topic == EVENTS_TOPIC, topic == HEALTH_TOPIC
-    decoded = base.select(
-        "topic", "partition", "offset", "timestamp", "value",
-        reason.alias("reason"),
-        F.struct(*[F.when(is_ev, c).alias(k) for k, c in ev.items()]).alias("event"),
-        F.struct(*[F.when(is_hl, c).alias(k) for k, c in hl.items()]).alias("health"), *more,
-    )
-    return _settled(decoded, "reason", "event", "health")
+    decoded = parsed.select("topic", "partition", "offset", "timestamp", "value", reason.alias("reason"),
+                            "event", "health", *more)
+    return _settled(decoded, "reason")
 
 
 def _lineage() -> list[Column]:

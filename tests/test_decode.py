@@ -224,3 +224,12 @@ def test_restored_messages_are_parsed_a_few_times_only(spark):
     events = decode.accepted_events(decode.decode_messages(decode.restore_from_event_id(messages)))
     plan = events._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") <= 9, plan
+
+
+def test_decoding_stays_within_what_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    messages = spark.createDataFrame([], schemas.DEVICE_MESSAGES)
+    capsys.readouterr()
+    decode.decode_messages(messages).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
