@@ -73,19 +73,6 @@ def _missing_key_rules(keys) -> list[tuple[Column, str]]:
     return [(_has(k), f"missing key {k}") for k in keys]
 
 
-def json_object_text() -> Column:
-    """The message's value as text if it is valid UTF-8 and exactly one JSON object,
-    or NULL."""
-    text = F.col("value").cast("string")
-    # from_json reads the first object and ignores what follows it. In an array
-    # with the value's hash behind it, the hash comes second only if the value is
-    # exactly one JSON value.
-    mark = F.md5("value")
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
-    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == mark)
-    return F.when(F.is_valid_utf8(text) & one_object, text)
-
-
 def _settled(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` whose columns ``names`` are worked out once for each row.
 
@@ -100,10 +87,21 @@ def _settled(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
 
 
-def _opened(messages: DataFrame) -> DataFrame:
-    """Messages with the keys and values of their JSON object, last first."""
-    obj = F.from_json(json_object_text(), _JSON_MAP, STRICT_JSON)
-    return messages.select("*", obj.alias("_obj")).select(
+def opened(messages: DataFrame) -> DataFrame:
+    """Messages with their value as the map ``_obj``, if it is valid UTF-8 and exactly one
+    JSON object, and that object's keys and values, last first. Else the three are NULL.
+
+    from_json reads the first object and ignores what follows it. In an array with the
+    value's hash behind it, the hash comes second only if the value is exactly one JSON
+    value. All is checked after the reading, as Spark interprets what stands inside
+    from_json for each row. The hash is no key, since the JSON reader remembers all keys.
+    """
+    text, mark = F.col("value").cast("string"), F.md5("value")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"hash":"'), mark, F.lit('"}]')), T.ArrayType(_JSON_MAP), STRICT_JSON)
+    read = _settled(messages.withColumn("_read", listed), "_read")
+    first, second = (F.get("_read", F.lit(i)) for i in (0, 1))
+    one_object = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & (F.size("_read") == 2) & (second["hash"] == mark)
+    return read.select(*messages.columns, F.when(one_object, first).alias("_obj")).select(
         "*", F.reverse(F.map_keys("_obj")).alias("_keys"), F.reverse(F.map_values("_obj")).alias("_values"))
 
 
@@ -128,11 +126,11 @@ def restore_from_event_id(messages: DataFrame) -> DataFrame:
         F.timestamp_add("MILLISECOND", named(2), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))))
     device = F.concat(F.lit(',"device_id":'), named(1).cast("string"))
     time = F.concat(F.lit(',"event_ts":"'), at, F.lit('"'))
-    restored = F.concat(F.regexp_replace(json_object_text(), r"\}\s*\z", ""),
+    restored = F.concat(F.regexp_replace(F.col("value").cast("string"), r"\}\s*\z", ""),
                         F.when(unfit("device_id", _integer("device_id")), device).otherwise(""),
                         F.when(unfit("event_ts", parse_iso_timestamp(_get("event_ts"))), time).otherwise(""), F.lit("}"))
     value = F.when(_get("event_id").rlike(_EVENT_ID), restored).cast("binary")
-    return _settled(_opened(messages).withColumn("value", F.coalesce(value, "value")).select(*messages.columns), "value")
+    return _settled(opened(messages).withColumn("value", F.coalesce(value, "value")).select(*messages.columns), "value")
 
 
 def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
@@ -144,8 +142,8 @@ def decode_messages(messages: DataFrame, *more: str) -> DataFrame:
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
     topic = F.col("topic")
-    opened = _opened(messages.select("topic", "partition", "offset", "timestamp", "value", *more, utf8.alias("_utf8")))
-    base = _settled(opened.withColumn("_obj", F.col("_obj").isNotNull()), "_utf8", "_obj", "_keys", "_values")
+    objects = opened(messages.select("topic", "partition", "offset", "timestamp", "value", *more, utf8.alias("_utf8")))
+    base = _settled(objects.withColumn("_obj", F.col("_obj").isNotNull()), "_utf8", "_obj", "_keys", "_values")
 
     ev = {
         "event_id": _get("event_id"),

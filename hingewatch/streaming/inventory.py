@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingewatch.schemas import EVENTS_TOPIC, HEALTH_TOPIC
-from hingewatch.streaming.decode import EVENT_DEFAULTS, EVENT_REQUIRED, HEALTH_REQUIRED, STRICT_JSON, json_object_text
+from hingewatch.streaming.decode import EVENT_DEFAULTS, EVENT_REQUIRED, HEALTH_REQUIRED, STRICT_JSON, opened
 
 DECLARED = {EVENTS_TOPIC: (*EVENT_REQUIRED, *EVENT_DEFAULTS), HEALTH_TOPIC: HEALTH_REQUIRED}
 
@@ -28,8 +28,7 @@ def message_schema_inventory(messages: DataFrame) -> DataFrame:
     declared key that messages lack has a row of type ``absent`` for them, so the
     counts of each declared key add up to the topic's objects.
     """
-    text = json_object_text()
-    objects = messages.select("topic", "timestamp", text.alias("text")).where("text is not null")
+    objects = opened(messages).where("_obj is not null").select("topic", "timestamp", F.col("value").cast("string").alias("text"))
     declared = F.array().cast("array<string>")
     for topic, keys in DECLARED.items():
         declared = F.when(F.col("topic") == topic, F.array(*map(F.lit, keys))).otherwise(declared)

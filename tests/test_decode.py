@@ -219,6 +219,15 @@ def test_each_message_is_parsed_once(spark):
     assert plan.count("from_json(") <= 3, plan
 
 
+def test_json_is_read_once_and_nothing_is_checked_inside_the_reading(spark):
+    """Spark interprets for each row what stands inside from_json."""
+    messages = spark.createDataFrame([], schemas.DEVICE_MESSAGES)
+    plan = decode.decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1, plan
+    reading = next(line for line in plan.splitlines() if "from_json(" in line)
+    assert "RLIKE" not in reading and "CASE WHEN" not in reading, reading
+
+
 def test_restored_messages_are_parsed_a_few_times_only(spark):
     messages = spark.createDataFrame([], schemas.DEVICE_MESSAGES)
     events = decode.accepted_events(decode.decode_messages(decode.restore_from_event_id(messages)))
